@@ -325,3 +325,16 @@ def preview_rows(df: DataFrame, order_by: Sequence[str], k: int = 10, missing_te
     types = _types(df)
     return top.select("position", *[F.coalesce(_plain_text(c, types[c]), F.lit(missing_text)).alias(c)
                                     for c in df.columns])
+
+
+def auto_clean_to(df: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Clean ``df``, write it as Parquet at ``path`` and summarise the written table.
+
+    Returns ``(cleaned, summary)``, both read back from ``path``, so later work
+    starts from the saved table instead of re-running the cleaning plan.
+    """
+    from tablescope.operators.quality import dataset_summary
+
+    auto_clean(df).write.mode("overwrite").parquet(path)
+    cleaned = df.sparkSession.read.parquet(path)
+    return cleaned, dataset_summary(cleaned)
