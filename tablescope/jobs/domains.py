@@ -184,3 +184,44 @@ def boundary_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_metric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.player_metric_pairs(read_table(spark, data_dir, "batting"),
                                             read_table(spark, data_dir, "bowling"))
+
+
+# Dashboard refreshes -----------------------------------------------------------
+
+def _refresh(spark: SparkSession, charts, label: str) -> DataFrame:
+    from tablescope.plans.refresh import publish_refresh
+    from tablescope.session import shared_root
+
+    return publish_refresh(spark, charts, f"{shared_root(spark)}/dashboards/{label}")
+
+
+def txn_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablescope.plans.refresh import transaction_charts
+
+    return _refresh(spark, transaction_charts(read_table(spark, data_dir, "transactions")), "transactions")
+
+
+def catalog_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablescope.plans.refresh import catalog_charts
+
+    return _refresh(spark, catalog_charts(_titles(spark, data_dir)), "catalog")
+
+
+def retail_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablescope.plans.refresh import retail_charts
+
+    return _refresh(spark, retail_charts(_lines(spark, data_dir)), "retail")
+
+
+def ride_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablescope.plans.refresh import ride_charts
+
+    return _refresh(spark, ride_charts(_rides(spark, data_dir)), "rides")
+
+
+def leaderboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablescope.plans.refresh import leaderboard_charts
+
+    return _refresh(spark, leaderboard_charts(read_table(spark, data_dir, "teams"),
+                                              read_table(spark, data_dir, "batting"),
+                                              read_table(spark, data_dir, "bowling")), "leaderboards")
