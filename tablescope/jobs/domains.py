@@ -225,3 +225,39 @@ def leaderboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(spark, leaderboard_charts(read_table(spark, data_dir, "teams"),
                                               read_table(spark, data_dir, "batting"),
                                               read_table(spark, data_dir, "bowling")), "leaderboards")
+
+
+# Chart queries -----------------------------------------------------------------
+
+def top_n_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stock codes on most invoice lines, ties at the cut kept."""
+    from tablescope.plans.rollups import top_n_by_metric as top
+
+    return top(_lines(spark, data_dir), "stockcode", n=10, metric="count", out="lines")
+
+
+def stacked_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by year for the five countries with the most revenue."""
+    from pyspark.sql import functions as F
+
+    from tablescope.plans.rollups import stacked_breakdown as stacked
+
+    lines = _lines(spark, data_dir).withColumn("__revenue", retail.revenue())
+    out = stacked(lines, "country", F.year("invoice_ts"), "year", n=5, metric="sum", value="__revenue",
+                  out="revenue")
+    return out.select("country", F.col("year").cast("int"), F.col("revenue").cast("double"))
+
+
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle type's share of all booking value."""
+    from tablescope.plans.rollups import category_share as share
+
+    return share(_rides(spark, data_dir), "vehicle_type", "booking_value")
+
+
+def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 2000 bookings in time order as (distance, value) points."""
+    from tablescope.plans.rollups import chart_points as points
+
+    return points(_rides(spark, data_dir), "ride_distance", "booking_value",
+                  ["booking_date", "booking_time", "booking_id"])
