@@ -13,7 +13,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[8]", app_name: str = "tablescope",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on, the UI off and UTC timestamps."""
+    """A session with adaptive execution on, the UI off and UTC timestamps.
+
+    The folder holding this package is added to ``PYTHONPATH`` before the JVM
+    starts, so local Python workers can import it; on a cluster, ship the
+    package with ``--py-files`` or install it on the executors.
+    """
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if package_root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([package_root, *paths])
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
