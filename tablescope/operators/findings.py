@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import CATEGORICAL_ROLE, NUMERIC_ROLE, col, missing, role_of
+from tablescope.operators.quantiles import summarize
 from tablescope.operators.stats import (
-    corrected_skewness, correlation_matrix, iqr_fences, moments, outlier_counts, strongest_correlation,
+    corrected_skewness, correlation_matrix, outlier_counts, strongest_correlation,
 )
 
 LARGE_TABLE_ROWS = 1_000_000
@@ -25,28 +26,28 @@ def _columns(df: DataFrame, role: str) -> list[str]:
     return [f.name for f in df.schema.fields if role_of(f.dataType) == role]
 
 
-def _basic_counts(df: DataFrame, text: list[str]) -> tuple[int, dict, dict, dict]:
-    """Rows, missing per column, distinct and non-null counts of text columns."""
+def _table_facts(df: DataFrame, numeric: list[str], text: list[str], probs: list[float]):
+    """One pass: rows, missing per column, non-null text counts, moments (and bracket) of numerics."""
     fields = list(df.schema.fields)
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    exprs += [F.count_if(missing(f.name, f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)]
-    exprs += [F.count(col(c)).alias(f"nn{i}") for i, c in enumerate(text)]
-    row = df.agg(*exprs).first()
-    miss = {f.name: row[f"m{i}"] for i, f in enumerate(fields)}
-    non_null = {c: row[f"nn{i}"] for i, c in enumerate(text)}
+    extra = {"__rows": F.count(F.lit(1))}
+    extra.update({f"m:{f.name}": F.count_if(missing(f.name, f.dataType)) for f in fields})
+    extra.update({f"nn:{c}": F.count(col(c)) for c in text})
+    stats, facts = summarize(df, numeric, probs, extra=extra)
+    miss = {f.name: facts[f"m:{f.name}"] for f in fields}
+    non_null = {c: facts[f"nn:{c}"] for c in text}
     distinct = {}
     if text:
         from tablescope.operators.quality import distinct_counts
         distinct = {r["column_name"]: r["distinct_values"]
                     for r in distinct_counts(df.select([col(c) for c in text])).collect()}
-    return row["__rows"], miss, non_null, distinct
+    return facts["__rows"], miss, non_null, distinct, stats
 
 
 def engine_findings(df: DataFrame, limit: int = 15) -> DataFrame:
     """Gaps, size, skew, outliers and identifier-like columns, in that order."""
     numeric = _columns(df, NUMERIC_ROLE)
     text = _columns(df, CATEGORICAL_ROLE)[:5]
-    n_rows, miss, non_null, distinct = _basic_counts(df, text)
+    n_rows, miss, non_null, distinct, m = _table_facts(df, numeric[:10], text, [0.25, 0.75])
     rows = []
     gaps = [c for c in df.columns if n_rows and 100.0 * miss[c] / n_rows > 20][:5]
     for c in gaps:
@@ -54,13 +55,15 @@ def engine_findings(df: DataFrame, limit: int = 15) -> DataFrame:
         rows.append(("high_missing", c, pct, f"Column '{c}' is missing in {pct:.1f}% of rows."))
     rows.append(("table_size", None, float(n_rows),
                  f"The table has {n_rows:,} rows and {len(df.columns)} columns."))
-    m = moments(df, numeric[:10])
     for c in numeric[:10]:
         s = m[c]
         skew = corrected_skewness(s["n"], s["g1"], s["var"])
         if skew is not None and abs(skew) > 2:
             rows.append(("skew", c, skew, f"Column '{c}' is strongly skewed (skewness {skew:.2f})."))
-    fences = iqr_fences(df, numeric[:5])
+    fences = {}
+    for c in numeric[:5]:
+        q1, q3 = m[c]["q"][0.25], m[c]["q"][0.75]
+        fences[c] = None if q1 is None else (q1, q3, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
     counts = outlier_counts(df, fences)
     for c in numeric[:5]:
         f = fences[c]
@@ -85,7 +88,7 @@ def analyzer_findings(df: DataFrame) -> DataFrame:
     """Size, worst gaps, skew direction, strongest correlation, high cardinality."""
     numeric = _columns(df, NUMERIC_ROLE)
     text = _columns(df, CATEGORICAL_ROLE)[:5]
-    n_rows, miss, non_null, distinct = _basic_counts(df, text)
+    n_rows, miss, non_null, distinct, m = _table_facts(df, numeric[:5], text, [])
     rows = [("table_size", None, "large" if n_rows > LARGE_TABLE_ROWS else "normal", float(n_rows),
              f"The table has {n_rows:,} rows and {len(df.columns)} columns.")]
     order = {c: i for i, c in enumerate(df.columns)}
@@ -96,7 +99,6 @@ def analyzer_findings(df: DataFrame) -> DataFrame:
             rows.append(("high_missing", c, None, pct[c], f"Column '{c}' is missing in {pct[c]:.1f}% of rows."))
     else:
         rows.append(("no_high_missing", None, None, None, "No column is missing in more than 20% of rows."))
-    m = moments(df, numeric[:5])
     for c in numeric[:5]:
         s = m[c]
         skew = corrected_skewness(s["n"], s["g1"], s["var"])

@@ -5,40 +5,37 @@ one buffer, merged in a single task, which does not survive a column with
 billions of distinct values. ``percentile_approx`` is bounded but does not
 interpolate and is off by up to ``n / accuracy`` ranks.
 
-``exact_quantiles`` combines the two in two passes over the data:
+``summarize`` combines the two in two passes over the data:
 
-1. one aggregate computes each column's non-null count and an approximate
-   bracket ``[lo, hi]`` around the wanted ranks (``percentile_approx`` with
-   its documented rank error, widened by that error);
+1. one aggregate computes, per column, the count and moments (and any extra
+   aggregates the caller needs) together with an approximate bracket
+   ``[lo, hi]`` around each wanted rank (``percentile_approx``, widened by its
+   documented rank error);
 2. a second aggregate counts the values below ``lo``, equal to ``lo`` and
    equal to ``hi``, and collects only the values strictly inside ``(lo, hi)``.
    Ties at the bracket edges are counted, not collected, so a value held by a
    third of all rows costs one counter.
 
-The values strictly inside the bracket number about ``4 n / accuracy``; the
-accuracy grows with ``n`` so that this stays under ``max_collect``. The
-position ``p * (n - 1)`` is then read off the bracket exactly, and the two
-neighbouring values are interpolated linearly, as pandas and DuckDB's
+About ``4 n / accuracy`` values fall strictly inside a bracket; when that
+would exceed ``max_collect`` the bracket pass is repeated with a higher
+accuracy first. The position ``p * (n - 1)`` is then read off exactly and the
+two neighbouring values are interpolated linearly, as pandas and DuckDB's
 ``quantile_cont`` do.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import clean_double
 
 DEFAULT_ACCURACY = 10_000
 MAX_COLLECT = 1_000_000
-
-
-def _prepare(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select([clean_double(c, types[c]).alias(f"q{i}") for i, c in enumerate(columns)])
+MOMENTS = ("n", "mean", "std", "min", "max", "var", "g1", "g2")
 
 
 def _ranks(n: int, p: float) -> tuple[int, int, float]:
@@ -49,94 +46,126 @@ def _ranks(n: int, p: float) -> tuple[int, int, float]:
     return lower, upper, pos - lower
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY, max_collect: int = MAX_COLLECT,
-                    counts: dict[str, int] | None = None) -> dict[str, dict[float, float | None]]:
-    """Interpolated quantiles of the non-null, non-NaN values of each column.
+def _moment_exprs(x: Column, i: int) -> list[Column]:
+    return [F.count(x).alias(f"n_{i}"), F.avg(x).alias(f"mean_{i}"), F.stddev_samp(x).alias(f"std_{i}"),
+            F.min(x).alias(f"min_{i}"), F.max(x).alias(f"max_{i}"), F.var_pop(x).alias(f"var_{i}"),
+            F.skewness(x).alias(f"g1_{i}"), F.kurtosis(x).alias(f"g2_{i}")]
 
-    Returns ``{column: {p: value}}``; a column with no value maps to ``None``.
-    The result is exact; both passes are ordinary aggregates with partial
-    (map-side) aggregation, so skew in the values does not matter.
+
+def _fractions(n: int, probs: Sequence[float], accuracy: int) -> list[tuple[float, int, int, float, float, float]]:
+    slack = 2.0 / accuracy
+    out = []
+    for p in probs:
+        lower, upper, w = _ranks(n, p)
+        out.append((p, lower, upper, w, max(0.0, (lower + 1) / n - slack), min(1.0, (upper + 1) / n + slack)))
+    return out
+
+
+def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (),
+              extra: Mapping[str, Column] | None = None, accuracy: int = DEFAULT_ACCURACY,
+              max_collect: int = MAX_COLLECT) -> tuple[dict[str, dict], dict[str, object]]:
+    """Moments and exact interpolated quantiles of numeric columns, plus extra aggregates.
+
+    Returns ``(stats, extras)``: ``stats[column]`` holds ``n, mean, std, min,
+    max, var`` (population variance), ``g1``/``g2`` (population skewness and
+    excess kurtosis) and ``q`` (``{p: value}``, ``None`` without values);
+    ``extras`` holds the values of the ``extra`` aggregates, evaluated in the
+    same first pass.
     """
     columns = list(columns)
     probs = [float(p) for p in probs]
-    if not columns:
-        return {}
-    data = _prepare(df, columns)
-    names = [f"q{i}" for i in range(len(columns))]
-
-    # Pass 1: counts, then a bracket per wanted position.
-    if counts is None:
-        row = data.agg(*[F.count(n).alias(n) for n in names]).first()
-        counts = {c: int(row[n]) for c, n in zip(columns, names)}
-    acc = {c: max(accuracy, math.ceil(4 * counts[c] / max(max_collect, 1)) + 1) for c in columns}
-
-    wanted: dict[str, list[tuple[float, int, int, float]]] = {}
-    approx_exprs = []
-    for c, n in zip(columns, names):
-        total = counts[c]
-        if total == 0:
-            continue
-        rows = []
-        fractions = []
-        slack = 2.0 / acc[c]
-        for p in probs:
-            lower, upper, w = _ranks(total, p)
-            rows.append((p, lower, upper, w))
-            fractions.append(max(0.0, (lower + 1) / total - slack))
-            fractions.append(min(1.0, (upper + 1) / total + slack))
-        wanted[c] = rows
-        approx_exprs.append(F.percentile_approx(n, fractions, acc[c]).alias(n))
-    result: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}
-    if not approx_exprs:
-        return result
-    brackets_row = data.agg(*approx_exprs).first()
-
-    # Pass 2: counts at the bracket edges and the values strictly inside.
-    exprs = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    xs = {c: clean_double(c, types[c]) for c in columns}
+    extra = dict(extra or {})
+
+    exprs = [e.alias(f"extra_{k}") for k, e in enumerate(extra.values())]
+    for i, c in enumerate(columns):
+        exprs += _moment_exprs(xs[c], i)
+    # Fractions need n, which the first pass computes; bracket with the default
+    # accuracy using the rank error relative to n, which is independent of n.
+    if probs:
+        for i, c in enumerate(columns):
+            fr = []
+            for p in probs:
+                fr += [max(0.0, p - 2.0 / accuracy), min(1.0, p + 2.0 / accuracy)]
+            exprs.append(F.percentile_approx(xs[c], fr, accuracy).alias(f"b_{i}"))
+    row = df.agg(*exprs).first() if exprs else None
+    extras = {k: row[f"extra_{j}"] for j, k in enumerate(extra)} if extra else {}
+    stats: dict[str, dict] = {}
+    for i, c in enumerate(columns):
+        s = {m: row[f"{m}_{i}"] for m in MOMENTS}
+        s["q"] = {p: None for p in probs}
+        stats[c] = s
+    if not probs:
+        return stats, extras
+
+    # Brackets per wanted position, refined where the first pass was too coarse.
     plan = []
-    for c, n in zip(columns, names):
-        if c not in wanted:
+    coarse = []
+    for i, c in enumerate(columns):
+        n = stats[c]["n"]
+        if not n:
+            continue
+        bounds = row[f"b_{i}"]
+        need = max(accuracy, math.ceil(4 * n / max(max_collect, 1)) + 1)
+        if need > accuracy:
+            coarse.append((i, c, need))
             continue
-        bounds = brackets_row[n]
-        x = F.col(n)
-        for j, (p, lower, upper, w) in enumerate(wanted[c]):
-            lo, hi = float(bounds[2 * j]), float(bounds[2 * j + 1])
-            tag = f"{n}_{j}"
-            exprs += [
-                F.count_if(x < F.lit(lo)).alias(f"{tag}_lt"),
-                F.count_if(x == F.lit(lo)).alias(f"{tag}_eqlo"),
-                F.count_if(x == F.lit(hi)).alias(f"{tag}_eqhi"),
-                F.count_if(x <= F.lit(hi)).alias(f"{tag}_le"),
-                F.sort_array(F.collect_list(F.when((x > F.lit(lo)) & (x < F.lit(hi)), x))).alias(f"{tag}_in"),
-            ]
-            plan.append((c, tag, p, lower, upper, w, lo, hi))
-    row = data.agg(*exprs).first()
-    retry = []
-    for c, tag, p, lower, upper, w, lo, hi in plan:
-        below, le = row[f"{tag}_lt"], row[f"{tag}_le"]
+        for j, (p, lower, upper, w, _, _) in enumerate(_fractions(n, probs, accuracy)):
+            plan.append((i, c, j, p, lower, upper, w, float(bounds[2 * j]), float(bounds[2 * j + 1])))
+    if coarse:
+        fine = df.agg(*[F.percentile_approx(xs[c], [f for t in _fractions(stats[c]["n"], probs, need)
+                                                     for f in (t[4], t[5])], need).alias(f"b_{i}")
+                        for i, c, need in coarse]).first()
+        for i, c, need in coarse:
+            bounds = fine[f"b_{i}"]
+            for j, (p, lower, upper, w, _, _) in enumerate(_fractions(stats[c]["n"], probs, need)):
+                plan.append((i, c, j, p, lower, upper, w, float(bounds[2 * j]), float(bounds[2 * j + 1])))
+
+    exprs = []
+    for i, c, j, p, lower, upper, w, lo, hi in plan:
+        x = xs[c]
+        tag = f"{i}_{j}"
+        exprs += [
+            F.count_if(x < F.lit(lo)).alias(f"lt_{tag}"),
+            F.count_if(x == F.lit(lo)).alias(f"eqlo_{tag}"),
+            F.count_if(x <= F.lit(hi)).alias(f"le_{tag}"),
+            F.sort_array(F.collect_list(F.when((x > F.lit(lo)) & (x < F.lit(hi)), x))).alias(f"in_{tag}"),
+        ]
+    if not exprs:
+        return stats, extras
+    row2 = df.agg(*exprs).first()
+    retry = set()
+    for i, c, j, p, lower, upper, w, lo, hi in plan:
+        tag = f"{i}_{j}"
+        below, le = row2[f"lt_{tag}"], row2[f"le_{tag}"]
         if below > lower or le < upper + 1:
-            retry.append(c)
+            retry.add(c)
             continue
-        eq_lo, eq_hi, inside = row[f"{tag}_eqlo"], row[f"{tag}_eqhi"], row[f"{tag}_in"]
+        eq_lo, inside = row2[f"eqlo_{tag}"], row2[f"in_{tag}"]
 
         def at(pos: int) -> float:
             k = pos - below
             if k < eq_lo:
                 return lo
             k -= eq_lo
-            if k < len(inside):
-                return float(inside[k])
-            return hi
+            return float(inside[k]) if k < len(inside) else hi
 
         a = at(lower)
-        value = a if w == 0 else a + w * (at(upper) - a)
-        result[c][p] = value
+        stats[c]["q"][p] = a if w == 0 else a + w * (at(upper) - a)
     if retry:
         if accuracy >= 100 * DEFAULT_ACCURACY:
-            raise RuntimeError(f"quantile bracket missed for {sorted(set(retry))}")
-        again = exact_quantiles(df, sorted(set(retry), key=columns.index), probs,
-                                accuracy=accuracy * 10, max_collect=max_collect,
-                                counts={c: counts[c] for c in set(retry)})
-        result.update(again)
-    return result
+            raise RuntimeError(f"quantile bracket missed for {sorted(retry)}")
+        again, _ = summarize(df, [c for c in columns if c in retry], probs, accuracy=accuracy * 10,
+                             max_collect=max_collect)
+        for c, s in again.items():
+            stats[c]["q"] = s["q"]
+    return stats, extras
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                    accuracy: int = DEFAULT_ACCURACY, max_collect: int = MAX_COLLECT,
+                    counts: dict[str, int] | None = None) -> dict[str, dict[float, float | None]]:
+    """Interpolated quantiles ``{column: {p: value}}`` of non-null, non-NaN values."""
+    stats, _ = summarize(df, columns, probs, accuracy=accuracy, max_collect=max_collect)
+    return {c: stats[c]["q"] for c in columns}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablescope.functions.columns import (
     CATEGORICAL_ROLE, NUMERIC_ROLE, clean_double, col, missing, role_of,
 )
-from tablescope.operators.quantiles import exact_quantiles
+from tablescope.operators.quantiles import exact_quantiles, summarize
 
 
 def _types(df: DataFrame) -> dict:
@@ -53,45 +53,27 @@ def corrected_kurtosis(n: int, g2: float | None, var_pop: float | None) -> float
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """n, mean, sample std, min, max, population variance, g1 and g2 per column."""
-    types = _types(df)
-    data = df.select([clean_double(c, types[c]).alias(f"c{i}") for i, c in enumerate(columns)])
-    exprs = []
-    for i in range(len(columns)):
-        x = F.col(f"c{i}")
-        exprs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                  F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), F.var_pop(x).alias(f"var{i}"),
-                  F.skewness(x).alias(f"g1_{i}"), F.kurtosis(x).alias(f"g2_{i}")]
-    if not exprs:
-        return {}
-    row = data.agg(*exprs).first()
-    out = {}
-    for i, c in enumerate(columns):
-        out[c] = {k: row[f"{k}{i}"] for k in ("n", "mean", "std", "min", "max", "var")}
-        out[c]["g1"] = row[f"g1_{i}"]
-        out[c]["g2"] = row[f"g2_{i}"]
-    return out
+    """n, mean, sample std, min, max, population variance, g1 and g2 per column (one pass)."""
+    return summarize(df, columns)[0]
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
     cols = _numeric(df, columns)
-    m = moments(df, cols)
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], counts={c: m[c]["n"] for c in cols})
-    rows = [(c, m[c]["n"], m[c]["mean"], m[c]["std"], m[c]["min"], q[c][0.25], q[c][0.5], q[c][0.75], m[c]["max"])
-            for c in cols]
+    m, _ = summarize(df, cols, [0.25, 0.5, 0.75])
+    rows = [(c, m[c]["n"], m[c]["mean"], m[c]["std"], m[c]["min"], m[c]["q"][0.25], m[c]["q"][0.5],
+             m[c]["q"][0.75], m[c]["max"]) for c in cols]
     return df.sparkSession.createDataFrame(
         rows, "column_name string, count bigint, mean double, std double, min double, p25 double, "
               "p50 double, p75 double, max double")
 
 
 def distribution_rows(df: DataFrame, columns: Sequence[str]) -> list[tuple]:
-    m = moments(df, columns)
-    q = exact_quantiles(df, columns, [0.5], counts={c: m[c]["n"] for c in columns})
+    m, _ = summarize(df, columns, [0.5])
     rows = []
     for c in columns:
         s = m[c]
-        rows.append((c, s["n"], s["mean"], q[c][0.5], s["std"],
+        rows.append((c, s["n"], s["mean"], s["q"][0.5], s["std"],
                      corrected_skewness(s["n"], s["g1"], s["var"]), corrected_kurtosis(s["n"], s["g2"], s["var"]),
                      s["min"], s["max"]))
     return rows
@@ -254,12 +236,12 @@ def _mode_key(name: str, data_type):
     return F.lit(None).cast("double"), c.cast("string"), c.cast("string")
 
 
-def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str | None, int]]:
-    """Most frequent non-null value (as text) and its count, per column.
+def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(ordinal, num, txt, shown, count) for every distinct non-null value of each column.
 
-    Ties go to the smallest value in the column's own order (numbers and
-    dates numerically, text by code point). One shuffle for all columns;
-    each column's winner is a top-1 window that Spark limits per task.
+    ``num``/``txt`` order values in the column's own order (numbers and dates
+    numerically, text by code point); ``shown`` is the value as text. One
+    shuffle for all columns; a hot value collapses map-side.
     """
     types = _types(df)
     structs = []
@@ -267,43 +249,59 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str |
         num, txt, shown = _mode_key(c, types[c])
         structs.append(F.struct(F.lit(i).alias("ordinal"), num.alias("num"), txt.alias("txt"),
                                 shown.alias("shown"), col(c).isNull().alias("is_null")))
-    if not structs:
-        return {}
     pairs = df.select(F.explode(F.array(*structs)).alias("s")).select("s.*").filter(~F.col("is_null"))
-    counts = pairs.groupBy("ordinal", "num", "txt", "shown").agg(F.count(F.lit(1)).alias("count"))
+    return pairs.groupBy("ordinal", "num", "txt", "shown").agg(F.count(F.lit(1)).alias("count"))
+
+
+def modes_from_frequencies(freq: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str | None, int]]:
+    """Most frequent value per column, ties to the smallest; each column's top 1 is limited per task."""
     w = Window.partitionBy("ordinal").orderBy(F.col("count").desc(), F.col("num").asc(), F.col("txt").asc())
-    top = counts.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1).collect()
+    top = freq.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1).collect()
     found = {columns[r["ordinal"]]: (r["shown"], r["count"]) for r in top}
     return {c: found.get(c, (None, 0)) for c in columns}
 
 
+def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str | None, int]]:
+    """Most frequent non-null value (as text) and its count, per column (ties: smallest)."""
+    if not columns:
+        return {}
+    return modes_from_frequencies(value_frequencies(df, columns), list(columns))
+
+
 def sql_type_name(data_type) -> str:
     """Upper-case SQL spelling of a Spark type: INT, BIGINT, DOUBLE, STRING, DATE..."""
     return data_type.simpleString().upper()
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: type, role, gaps, distinct values, top value, numeric figures."""
-    from tablescope.operators.quality import distinct_counts
+    """One row per column: type, role, gaps, distinct values, top value, numeric figures.
 
+    Two passes over the table: one aggregate for gaps and moments, and one
+    shuffle of (column, value) frequencies, kept cached while the distinct
+    counts and the top values are read from it.
+    """
     fields = list(df.schema.fields)
     names = [f.name for f in fields]
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    exprs += [F.count_if(missing(f.name, f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)]
     numeric = [f.name for f in fields if role_of(f.dataType) == NUMERIC_ROLE]
-    row = df.agg(*exprs).first()
-    m = moments(df, numeric)
-    distinct = {r["column_name"]: r["distinct_values"] for r in distinct_counts(df).collect()}
-    modes = column_modes(df, names)
-    n_rows = row["__rows"]
+    extra = {"__rows": F.count(F.lit(1))}
+    extra.update({f"m{i}": F.count_if(missing(f.name, f.dataType)) for i, f in enumerate(fields)})
+    m, facts = summarize(df, numeric, extra=extra)
+    freq = value_frequencies(df, names).cache()
+    try:
+        distinct = {names[r["ordinal"]]: r["n"]
+                    for r in freq.groupBy("ordinal").agg(F.count(F.lit(1)).alias("n")).collect()}
+        modes = modes_from_frequencies(freq, names)
+    finally:
+        freq.unpersist()
+    n_rows = facts["__rows"]
     rows = []
     for i, f in enumerate(fields):
-        miss = row[f"m{i}"]
+        miss = facts[f"m{i}"]
         s = m.get(f.name, {})
         top_value, top_count = modes[f.name]
         rows.append((f.name, sql_type_name(f.dataType), role_of(f.dataType), miss,
-                     100.0 * miss / n_rows if n_rows else 0.0, distinct[f.name], top_value, int(top_count),
-                     s.get("mean"), s.get("std"), s.get("min"), s.get("max")))
+                     100.0 * miss / n_rows if n_rows else 0.0, int(distinct.get(f.name, 0)), top_value,
+                     int(top_count), s.get("mean"), s.get("std"), s.get("min"), s.get("max")))
     return df.sparkSession.createDataFrame(
         rows, "column_name string, data_type string, role string, missing bigint, missing_pct double, "
               "`distinct` bigint, top_value string, top_count bigint, mean double, std double, min double, "
