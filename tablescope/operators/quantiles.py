@@ -11,8 +11,9 @@ interpolate and is off by up to ``n / accuracy`` ranks.
    aggregates the caller needs) together with an approximate bracket
    ``[lo, hi]`` around each wanted rank (``percentile_approx``, widened by its
    documented rank error);
-2. a second aggregate counts the values below ``lo``, equal to ``lo`` and
-   equal to ``hi``, and collects only the values strictly inside ``(lo, hi)``.
+2. a second aggregate counts the values below ``lo``, equal to ``lo`` and up
+   to ``hi``, takes the smallest value above ``hi``, and collects only the
+   values strictly inside ``(lo, hi)``.
    Ties at the bracket edges are counted, not collected, so a value held by a
    third of all rows costs one counter.
 
@@ -99,52 +100,89 @@ def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = ()
     if not probs:
         return stats, extras
 
-    # Brackets per wanted position, refined where the first pass was too coarse.
+    # Brackets per wanted position. The first pass brackets p +- 2/accuracy; the
+    # second pass also finds the next value above the bracket, which covers the
+    # upper neighbour of small columns. Columns so large that the bracket would
+    # hold too many values, and any bracket that missed, get a bracket pass of
+    # their own with fractions computed from n.
     plan = []
-    coarse = []
+    redo = {}
     for i, c in enumerate(columns):
         n = stats[c]["n"]
         if not n:
             continue
-        bounds = row[f"b_{i}"]
         need = max(accuracy, math.ceil(4 * n / max(max_collect, 1)) + 1)
         if need > accuracy:
-            coarse.append((i, c, need))
+            redo[c] = need
             continue
+        bounds = row[f"b_{i}"]
         for j, (p, lower, upper, w, _, _) in enumerate(_fractions(n, probs, accuracy)):
             plan.append((i, c, j, p, lower, upper, w, float(bounds[2 * j]), float(bounds[2 * j + 1])))
-    if coarse:
-        fine = df.agg(*[F.percentile_approx(xs[c], [f for t in _fractions(stats[c]["n"], probs, need)
-                                                     for f in (t[4], t[5])], need).alias(f"b_{i}")
-                        for i, c, need in coarse]).first()
-        for i, c, need in coarse:
-            bounds = fine[f"b_{i}"]
-            for j, (p, lower, upper, w, _, _) in enumerate(_fractions(stats[c]["n"], probs, need)):
-                plan.append((i, c, j, p, lower, upper, w, float(bounds[2 * j]), float(bounds[2 * j + 1])))
+    for attempt in range(3):
+        if redo:
+            plan += _bracket_plan(df, xs, columns, stats, probs, redo)
+        if not plan:
+            break
+        missed = _resolve(df, xs, plan, stats)
+        plan = []
+        redo = {c: acc * 10 for c, acc in missed.items()}
+        if not redo:
+            break
+    else:
+        raise RuntimeError(f"quantile bracket missed for {sorted(redo)}")
+    return stats, extras
 
+
+def _bracket_plan(df: DataFrame, xs: dict, columns: list[str], stats: dict, probs: list[float],
+                  accuracy_of: dict[str, int]) -> list[tuple]:
+    """Brackets around the exact ranks of each wanted position, from one approximate pass."""
     exprs = []
-    for i, c, j, p, lower, upper, w, lo, hi in plan:
+    fractions = {}
+    for c, acc in accuracy_of.items():
+        fr = _fractions(stats[c]["n"], probs, acc)
+        fractions[c] = fr
+        exprs.append(F.percentile_approx(xs[c], [f for t in fr for f in (t[4], t[5])], acc)
+                     .alias(f"b_{columns.index(c)}"))
+    row = df.agg(*exprs).first()
+    plan = []
+    for c, fr in fractions.items():
+        i = columns.index(c)
+        bounds = row[f"b_{i}"]
+        for j, (p, lower, upper, w, _, _) in enumerate(fr):
+            plan.append((i, c, j, p, lower, upper, w, float(bounds[2 * j]), float(bounds[2 * j + 1]),
+                         accuracy_of[c]))
+    return plan
+
+
+def _resolve(df: DataFrame, xs: dict, plan: list[tuple], stats: dict) -> dict[str, int]:
+    """Counts at the bracket edges and values inside; sets the quantiles, returns missed columns."""
+    exprs = []
+    for i, c, j, p, lower, upper, w, lo, hi, *_ in plan:
         x = xs[c]
         tag = f"{i}_{j}"
         exprs += [
             F.count_if(x < F.lit(lo)).alias(f"lt_{tag}"),
             F.count_if(x == F.lit(lo)).alias(f"eqlo_{tag}"),
             F.count_if(x <= F.lit(hi)).alias(f"le_{tag}"),
+            F.min(F.when(x > F.lit(hi), x)).alias(f"next_{tag}"),
             F.sort_array(F.collect_list(F.when((x > F.lit(lo)) & (x < F.lit(hi)), x))).alias(f"in_{tag}"),
         ]
-    if not exprs:
-        return stats, extras
-    row2 = df.agg(*exprs).first()
-    retry = set()
-    for i, c, j, p, lower, upper, w, lo, hi in plan:
+    row = df.agg(*exprs).first()
+    missed: dict[str, int] = {}
+    for entry in plan:
+        i, c, j, p, lower, upper, w, lo, hi = entry[:9]
+        acc = entry[9] if len(entry) > 9 else DEFAULT_ACCURACY
         tag = f"{i}_{j}"
-        below, le = row2[f"lt_{tag}"], row2[f"le_{tag}"]
-        if below > lower or le < upper + 1:
-            retry.add(c)
+        below, le, nxt = row[f"lt_{tag}"], row[f"le_{tag}"], row[f"next_{tag}"]
+        # Positions below..le-1 lie in [lo, hi]; position le is the next value above hi.
+        if below > lower or le < upper or (le == upper and nxt is None):
+            missed[c] = max(missed.get(c, 0), acc)
             continue
-        eq_lo, inside = row2[f"eqlo_{tag}"], row2[f"in_{tag}"]
+        eq_lo, inside = row[f"eqlo_{tag}"], row[f"in_{tag}"]
 
         def at(pos: int) -> float:
+            if pos >= le:
+                return float(nxt)
             k = pos - below
             if k < eq_lo:
                 return lo
@@ -153,14 +191,7 @@ def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = ()
 
         a = at(lower)
         stats[c]["q"][p] = a if w == 0 else a + w * (at(upper) - a)
-    if retry:
-        if accuracy >= 100 * DEFAULT_ACCURACY:
-            raise RuntimeError(f"quantile bracket missed for {sorted(retry)}")
-        again, _ = summarize(df, [c for c in columns if c in retry], probs, accuracy=accuracy * 10,
-                             max_collect=max_collect)
-        for c, s in again.items():
-            stats[c]["q"] = s["q"]
-    return stats, extras
+    return missed
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
