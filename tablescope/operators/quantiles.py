@@ -64,24 +64,27 @@ def _fractions(n: int, probs: Sequence[float], accuracy: int) -> list[tuple[floa
 
 def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (),
               extra: Mapping[str, Column] | None = None, accuracy: int = DEFAULT_ACCURACY,
-              max_collect: int = MAX_COLLECT) -> tuple[dict[str, dict], dict[str, object]]:
+              max_collect: int = MAX_COLLECT, with_moments: bool = True) -> tuple[dict[str, dict], dict[str, object]]:
     """Moments and exact interpolated quantiles of numeric columns, plus extra aggregates.
 
     Returns ``(stats, extras)``: ``stats[column]`` holds ``n, mean, std, min,
     max, var`` (population variance), ``g1``/``g2`` (population skewness and
     excess kurtosis) and ``q`` (``{p: value}``, ``None`` without values);
     ``extras`` holds the values of the ``extra`` aggregates, evaluated in the
-    same first pass.
+    same first pass. With ``with_moments=False`` only ``n`` and ``q`` are
+    computed, which keeps the aggregate small when only quantiles are wanted.
     """
     columns = list(columns)
     probs = [float(p) for p in probs]
     types = {f.name: f.dataType for f in df.schema.fields}
-    xs = {c: clean_double(c, types[c]) for c in columns}
+    # Project each column once as a clean DOUBLE; the aggregates then read plain columns.
+    df = df.select("*", *[clean_double(c, types[c]).alias(f"__q{i}") for i, c in enumerate(columns)])
+    xs = {c: F.col(f"__q{i}") for i, c in enumerate(columns)}
     extra = dict(extra or {})
 
     exprs = [e.alias(f"extra_{k}") for k, e in enumerate(extra.values())]
     for i, c in enumerate(columns):
-        exprs += _moment_exprs(xs[c], i)
+        exprs += _moment_exprs(xs[c], i) if with_moments else [F.count(xs[c]).alias(f"n_{i}")]
     # Fractions need n, which the first pass computes; bracket with the default
     # accuracy using the rank error relative to n, which is independent of n.
     if probs:
@@ -94,7 +97,7 @@ def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = ()
     extras = {k: row[f"extra_{j}"] for j, k in enumerate(extra)} if extra else {}
     stats: dict[str, dict] = {}
     for i, c in enumerate(columns):
-        s = {m: row[f"{m}_{i}"] for m in MOMENTS}
+        s = {m: row[f"{m}_{i}"] for m in MOMENTS} if with_moments else {"n": row[f"n_{i}"]}
         s["q"] = {p: None for p in probs}
         stats[c] = s
     if not probs:
@@ -198,5 +201,5 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                     accuracy: int = DEFAULT_ACCURACY, max_collect: int = MAX_COLLECT,
                     counts: dict[str, int] | None = None) -> dict[str, dict[float, float | None]]:
     """Interpolated quantiles ``{column: {p: value}}`` of non-null, non-NaN values."""
-    stats, _ = summarize(df, columns, probs, accuracy=accuracy, max_collect=max_collect)
+    stats, _ = summarize(df, columns, probs, accuracy=accuracy, max_collect=max_collect, with_moments=False)
     return {c: stats[c]["q"] for c in columns}
