@@ -261,3 +261,12 @@ def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return points(_rides(spark, data_dir), "ride_distance", "booking_value",
                   ["booking_date", "booking_time", "booking_id"])
+
+
+# Market quotes -----------------------------------------------------------------
+
+def quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per instrument: span, last close, returns, volatility, drawdown, volume."""
+    from tablescope.plans.market import quote_summary as summary
+
+    return summary(read_table(spark, data_dir, "quotes"))

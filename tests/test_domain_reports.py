@@ -6,6 +6,7 @@ import oracle
 from tablescope.jobs import domains as J
 from tablescope.plans import catalog as C
 from tablescope.plans import leaderboards as L
+from tablescope.plans import market as MK
 from tablescope.plans import retail as R
 from tablescope.plans import rides as RI
 from tablescope.plans import transactions as T
@@ -47,6 +48,7 @@ CASES = [
     (J.team_totals, L.TEAM_RUNS_AND_WICKETS_SQL),
     (J.boundary_breakdown, L.BOUNDARIES_OF_TOP_SCORERS_SQL),
     (J.player_metric_pairs, L.SCATTER_PAIRS_SQL),
+    (J.quote_summary, MK.INSTRUMENT_SUMMARY_SQL),
 ]
 
 
