@@ -119,3 +119,19 @@ SELECT g.symbol, g.day,
        d.m IS NULL AS filled
 FROM g LEFT JOIN d USING (symbol, day)
 """
+
+SERIES_REPORT_SQL = """
+WITH u AS (SELECT symbol, trade_date, 'open' AS column_name, open AS value FROM quotes
+           UNION ALL SELECT symbol, trade_date, 'high', high FROM quotes
+           UNION ALL SELECT symbol, trade_date, 'low', low FROM quotes),
+v AS (SELECT * FROM u WHERE value IS NOT NULL AND NOT isnan(value)),
+n AS (SELECT symbol, column_name, count(*) AS k FROM v GROUP BY ALL HAVING count(*) >= 2),
+o AS (SELECT v.*, n.k, row_number() OVER (PARTITION BY v.symbol, v.column_name ORDER BY trade_date, value) AS i,
+             CASE WHEN n.k > 10 THEN greatest(3, least(30, n.k // 10)) END AS w
+      FROM v JOIN n USING (symbol, column_name))
+SELECT symbol, column_name, k::BIGINT AS n_points, min(trade_date) AS first_date, max(trade_date) AS last_date,
+       avg(value)::DOUBLE AS mean, any_value(w)::INT AS "window",
+       avg(value) FILTER (WHERE w IS NOT NULL AND i > k - w)::DOUBLE AS last_moving_avg,
+       CASE WHEN k > 5000 THEN k // 2000 END::INT AS step
+FROM o GROUP BY symbol, column_name, k
+"""

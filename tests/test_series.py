@@ -16,6 +16,7 @@ CASES = [
     (S.moving_average, S.CLOSE_MOVING_AVERAGE_SQL),
     (S.stride_downsample, S.QUANTITY_STRIDE_SQL),
     (S.daily_resample_ffill, S.CLOSE_DAILY_GRID_SQL),
+    (S.timeseries_report, S.SERIES_REPORT_SQL),
 ]
 
 
