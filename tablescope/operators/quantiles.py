@@ -47,10 +47,13 @@ def _ranks(n: int, p: float) -> tuple[int, int, float]:
     return lower, upper, pos - lower
 
 
-def _moment_exprs(x: Column, i: int) -> list[Column]:
-    return [F.count(x).alias(f"n_{i}"), F.avg(x).alias(f"mean_{i}"), F.stddev_samp(x).alias(f"std_{i}"),
-            F.min(x).alias(f"min_{i}"), F.max(x).alias(f"max_{i}"), F.var_pop(x).alias(f"var_{i}"),
-            F.skewness(x).alias(f"g1_{i}"), F.kurtosis(x).alias(f"g2_{i}")]
+_MOMENT_FUNCS = {"n": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max,
+                 "var": F.var_pop, "g1": F.skewness, "g2": F.kurtosis}
+BASIC = ("n", "mean", "std", "min", "max")
+
+
+def _moment_exprs(x: Column, i: int, wanted: Sequence[str]) -> list[Column]:
+    return [_MOMENT_FUNCS[m](x).alias(f"{m}_{i}") for m in wanted]
 
 
 def _fractions(n: int, probs: Sequence[float], accuracy: int) -> list[tuple[float, int, int, float, float, float]]:
@@ -64,16 +67,17 @@ def _fractions(n: int, probs: Sequence[float], accuracy: int) -> list[tuple[floa
 
 def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (),
               extra: Mapping[str, Column] | None = None, accuracy: int = DEFAULT_ACCURACY,
-              max_collect: int = MAX_COLLECT, with_moments: bool = True) -> tuple[dict[str, dict], dict[str, object]]:
+              max_collect: int = MAX_COLLECT, moments: Sequence[str] = MOMENTS) -> tuple[dict[str, dict], dict[str, object]]:
     """Moments and exact interpolated quantiles of numeric columns, plus extra aggregates.
 
     Returns ``(stats, extras)``: ``stats[column]`` holds ``n, mean, std, min,
     max, var`` (population variance), ``g1``/``g2`` (population skewness and
     excess kurtosis) and ``q`` (``{p: value}``, ``None`` without values);
     ``extras`` holds the values of the ``extra`` aggregates, evaluated in the
-    same first pass. With ``with_moments=False`` only ``n`` and ``q`` are
-    computed, which keeps the aggregate small when only quantiles are wanted.
+    same first pass. ``moments`` names the moments to compute (``n`` is
+    always included); asking only for what is needed keeps the aggregate small.
     """
+    wanted = ["n"] + [m for m in moments if m != "n"]
     columns = list(columns)
     probs = [float(p) for p in probs]
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -84,7 +88,7 @@ def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = ()
 
     exprs = [e.alias(f"extra_{k}") for k, e in enumerate(extra.values())]
     for i, c in enumerate(columns):
-        exprs += _moment_exprs(xs[c], i) if with_moments else [F.count(xs[c]).alias(f"n_{i}")]
+        exprs += _moment_exprs(xs[c], i, wanted)
     # Fractions need n, which the first pass computes; bracket with the default
     # accuracy using the rank error relative to n, which is independent of n.
     if probs:
@@ -97,7 +101,7 @@ def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = ()
     extras = {k: row[f"extra_{j}"] for j, k in enumerate(extra)} if extra else {}
     stats: dict[str, dict] = {}
     for i, c in enumerate(columns):
-        s = {m: row[f"{m}_{i}"] for m in MOMENTS} if with_moments else {"n": row[f"n_{i}"]}
+        s = {m: row[f"{m}_{i}"] for m in wanted}
         s["q"] = {p: None for p in probs}
         stats[c] = s
     if not probs:
@@ -201,5 +205,5 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                     accuracy: int = DEFAULT_ACCURACY, max_collect: int = MAX_COLLECT,
                     counts: dict[str, int] | None = None) -> dict[str, dict[float, float | None]]:
     """Interpolated quantiles ``{column: {p: value}}`` of non-null, non-NaN values."""
-    stats, _ = summarize(df, columns, probs, accuracy=accuracy, max_collect=max_collect, with_moments=False)
+    stats, _ = summarize(df, columns, probs, accuracy=accuracy, max_collect=max_collect, moments=("n",))
     return {c: stats[c]["q"] for c in columns}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablescope.functions.columns import (
     CATEGORICAL_ROLE, NUMERIC_ROLE, clean_double, col, missing, role_of,
 )
-from tablescope.operators.quantiles import exact_quantiles, summarize
+from tablescope.operators.quantiles import BASIC, exact_quantiles, summarize
 
 
 def _types(df: DataFrame) -> dict:
@@ -60,7 +60,7 @@ def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
     cols = _numeric(df, columns)
-    m, _ = summarize(df, cols, [0.25, 0.5, 0.75])
+    m, _ = summarize(df, cols, [0.25, 0.5, 0.75], moments=BASIC)
     rows = [(c, m[c]["n"], m[c]["mean"], m[c]["std"], m[c]["min"], m[c]["q"][0.25], m[c]["q"][0.5],
              m[c]["q"][0.75], m[c]["max"]) for c in cols]
     return df.sparkSession.createDataFrame(
@@ -285,7 +285,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     numeric = [f.name for f in fields if role_of(f.dataType) == NUMERIC_ROLE]
     extra = {"__rows": F.count(F.lit(1))}
     extra.update({f"m{i}": F.count_if(missing(f.name, f.dataType)) for i, f in enumerate(fields)})
-    m, facts = summarize(df, numeric, extra=extra)
+    m, facts = summarize(df, numeric, extra=extra, moments=BASIC)
     freq = value_frequencies(df, names).cache()
     try:
         distinct = {names[r["ordinal"]]: r["n"]
