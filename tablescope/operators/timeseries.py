@@ -40,11 +40,13 @@ def window_size(n: Column) -> Column:
 
 
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position",
-                   start: int = 0, partitions: int | None = None) -> DataFrame:
+                   start: int = 0, partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Adds ``name``: the row's 0-based (or ``start``-based) position in its series.
 
     Rows are ordered by ``order`` within each group of ``keys``; exact ties get
-    consecutive positions in an arbitrary order. See the module notes for how
+    consecutive positions in an arbitrary order. With ``total``, a column of
+    that name holds the length of the row's series, taken from the same small
+    offsets table, so no second join is needed. See the module notes for how
     this stays distributed.
     """
     spark = df.sparkSession
@@ -60,7 +62,11 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     w = Window.partitionBy(*key_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    offsets = offsets.select(*keys, "__pid", "__offset", "__first")
+    extra = []
+    if total is not None:
+        offsets = offsets.withColumn(total, F.sum("__n").over(Window.partitionBy(*key_cols)))
+        extra = [total]
+    offsets = offsets.select(*keys, "__pid", "__offset", "__first", *extra)
     if offsets.count() <= 1_000_000:
         offsets = F.broadcast(offsets)
     joined = ranged.withColumn("__pid", part).join(offsets, [*keys, "__pid"])
@@ -115,10 +121,8 @@ def time_series_extract(df: DataFrame, keys: Sequence[str], time_col: str, value
     """Date-ordered series per key and value column, positions 1.., short series dropped."""
     long = series_frame(df, keys, time_col, value_columns)
     skeys = [*keys, "column_name"]
-    lengths = series_lengths(long, skeys)
-    kept = long.join(lengths.filter(F.col("__len") >= min_points), skeys, "left_semi")
-    with_pos = with_positions(kept, skeys, [F.col(time_col), F.col("value")], start=1)
-    return with_pos.select(*keys, "column_name", "position", time_col, "value")
+    with_pos = with_positions(long, skeys, [F.col(time_col), F.col("value")], start=1, total="__len")
+    return with_pos.filter(F.col("__len") >= min_points).select(*keys, "column_name", "position", time_col, "value")
 
 
 def index_series(df: DataFrame, order: Sequence[Column], value_column: str) -> DataFrame:
@@ -134,9 +138,8 @@ def moving_average(df: DataFrame, keys: Sequence[str], time_col: str, value_colu
     types = {f.name: f.dataType for f in df.schema.fields}
     pts = df.select(*[col(k) for k in keys], col(time_col), clean_double(value_column, types[value_column])
                     .alias(value_column)).filter(F.col(value_column).isNotNull())
-    numbered = with_positions(pts, keys, [F.col(time_col), F.col(value_column)], start=0)
-    lengths = series_lengths(pts, keys)
-    sized = numbered.join(lengths, list(keys)).withColumn("window", window_size(F.col("__len")))
+    numbered = with_positions(pts, keys, [F.col(time_col), F.col(value_column)], start=0, total="__len")
+    sized = numbered.withColumn("window", window_size(F.col("__len")))
     smoothed = trailing_mean(sized, keys, "position", value_column, "window")
     return smoothed.select(*keys, (F.col("position") + 1).cast("bigint").alias("position"), time_col,
                            value_column, "window", "moving_avg")
@@ -145,16 +148,12 @@ def moving_average(df: DataFrame, keys: Sequence[str], time_col: str, value_colu
 def stride_downsample(df: DataFrame, order: Sequence[Column], value_column: str, time_col: str,
                       target: int = 2000, min_rows: int = 5000) -> DataFrame:
     """Moving average of one long series, then every k-th point (k = n // target) if n > min_rows."""
-    numbered = with_positions(df, [], order)
-    n = df.count()
-    w = None if n <= 10 else max(3, min(MAX_WINDOW, n // 10))
-    sized = numbered.withColumn("window", F.lit(w).cast("int")).withColumn(
-        "__v", col(value_column).cast("double"))
+    numbered = with_positions(df, [], order, total="__len")
+    n = F.col("__len")
+    sized = numbered.withColumn("window", window_size(n)).withColumn("__v", col(value_column).cast("double"))
     smoothed = trailing_mean(sized, [], "position", "__v", "window")
-    if n > min_rows:
-        step = n // target
-        smoothed = smoothed.filter(F.col("position") % step == 0)
-    return smoothed.select("position", time_col, value_column, "moving_avg")
+    keep = F.when(n <= min_rows, F.lit(True)).otherwise(F.col("position") % F.floor(n / target) == 0)
+    return smoothed.filter(keep).select("position", time_col, value_column, "moving_avg")
 
 
 def daily_grid(df: DataFrame, keys: Sequence[str], day_col: str, value_column: str) -> DataFrame:

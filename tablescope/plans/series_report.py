@@ -22,9 +22,8 @@ def series_report(df: DataFrame, keys: Sequence[str], time_col: str, forecast_co
     values = ts.first_numeric(df, 3)
     long = ts.series_frame(df, keys, time_col, values)
     skeys = [*keys, "column_name"]
-    lengths = ts.series_lengths(long, skeys).filter(F.col("__len") >= 2)
-    kept = long.join(lengths, skeys)
-    numbered = ts.with_positions(kept, skeys, [F.col(time_col), F.col("value")], start=0)
+    numbered = ts.with_positions(long, skeys, [F.col(time_col), F.col("value")], start=0, total="__len") \
+        .filter(F.col("__len") >= 2)
     sized = numbered.withColumn("window", ts.window_size(F.col("__len")))
     smoothed = ts.trailing_mean(sized, skeys, "position", "value", "window")
     step = F.when(F.col("__len") > min_rows, F.floor(F.col("__len") / target_points)).cast("int")

@@ -173,3 +173,12 @@ def test_preview_text(spark):
     df = spark.createDataFrame([("b", 156.0, None), ("a", 2.8, 3)], "k string, v double, n int")
     rows = clean.preview_rows(df, ["k"], 10).collect()
     assert [(r["k"], r["v"], r["n"]) for r in rows] == [("a", "2.8", "3"), ("b", "156", "N/A")]
+
+
+def test_short_series_keeps_every_point_without_a_window(spark):
+    from tablescope.operators.timeseries import stride_downsample
+
+    df = spark.createDataFrame([(i, float(i)) for i in range(8)], "t int, v double")
+    rows = stride_downsample(df, [F.col("t")], "v", "t").orderBy("position").collect()
+    assert [r["position"] for r in rows] == list(range(8))
+    assert all(r["moving_avg"] is None for r in rows)
