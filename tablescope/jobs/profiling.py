@@ -313,3 +313,21 @@ TRANSACTIONS_CAPPED_SQL = "WITH q AS (SELECT " + ", ".join(
     f"CASE WHEN {c} < {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) "
     f"WHEN {c} > {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) ELSE {c} END::DOUBLE AS {c}"
     for c in _TXN_NUMERIC) + " FROM transactions, q"
+
+
+def _auto_clean_sql() -> str:
+    filled = ", ".join(
+        (f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, (SELECT quantile_cont({c}, 0.5) FROM rides "
+         f"WHERE NOT isnan({c})))::DOUBLE AS {c}") if c in _RIDES_FLOATS else f"coalesce({c}, {_mode(c, 'rides')}) AS {c}"
+        for c in _RIDES_COLUMNS)
+    quartiles = ", ".join(f"quantile_cont({c}, 0.25) AS {c}_q1, quantile_cont({c}, 0.75) AS {c}_q3"
+                          for c in _RIDES_FLOATS)
+    clipped = ", ".join(
+        (f"CASE WHEN {c} < {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) "
+         f"WHEN {c} > {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) ELSE {c} END::DOUBLE AS {c}")
+        if c in _RIDES_FLOATS else c for c in _RIDES_COLUMNS)
+    return (f"WITH f AS (SELECT {filled} FROM rides), q AS (SELECT {quartiles} FROM f) "
+            f"SELECT {clipped} FROM f, q")
+
+
+RIDES_AUTO_CLEANED_SQL = _auto_clean_sql()

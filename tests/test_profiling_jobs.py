@@ -3,7 +3,9 @@
 import pytest
 
 import oracle
+from tablescope.jobs import analysis as A
 from tablescope.jobs import profiling as P
+from tablescope.jobs import sources as SRC
 
 CASES = [
     (P.dataset_summary, P.INVOICE_SUMMARY_SQL),
@@ -29,6 +31,17 @@ CASES = [
     (P.cap_outliers_iqr, P.TRANSACTIONS_CAPPED_SQL),
 ]
 
+MORE = [
+    (A.auto_clean, P.RIDES_AUTO_CLEANED_SQL),
+    (SRC.multi_dataset_load, SRC.LOADED_DATASETS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_writing_job_matches_sql(spark, data_dir, duck_for, job, sql):
+    problems = oracle.compare(job(spark, data_dir), duck_for(data_dir), sql, rel=1e-7)
+    assert not problems, problems
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_dir, duck_for, job, sql):
