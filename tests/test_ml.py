@@ -19,8 +19,10 @@ def small(data_root):
 @pytest.mark.parametrize("job,sql", [(M.infer_problem_type, M.PROBLEM_TYPES_SQL),
                                      (M.encode_labels, M.STATUS_LABEL_INDEX_SQL),
                                      (M.standardize, M.STANDARDIZED_TRANSACTIONS_SQL),
-                                     (M.one_hot_features, M.RIDE_VALUE_FEATURES_SQL)],
-                         ids=["infer_problem_type", "encode_labels", "standardize", "one_hot_features"])
+                                     (M.one_hot_features, M.RIDE_VALUE_FEATURES_SQL),
+                                     (M.training_frame, M.RIDE_VALUE_TRAINING_FRAME_SQL)],
+                         ids=["infer_problem_type", "encode_labels", "standardize", "one_hot_features",
+                              "training_frame"])
 def test_model_prep_matches_sql(spark, data_dir, duck_for, job, sql):
     problems = oracle.compare(job(spark, data_dir), duck_for(data_dir), sql, rel=1e-7)
     assert not problems, problems
