@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import CATEGORICAL_ROLE, NUMERIC_ROLE, col, missing, role_of
-from tablescope.operators.quantiles import summarize
+from tablescope.operators.quantiles import MOMENTS, summarize
 from tablescope.operators.stats import (
     corrected_skewness, correlation_matrix, outlier_counts, strongest_correlation,
 )
 
 LARGE_TABLE_ROWS = 1_000_000
 QUARTILES = [0.25, 0.5, 0.75]
+# Skewness needs the count, the population variance and g1 only.
+SKEW_MOMENTS = ("n", "var", "g1")
 
 
 @dataclass
@@ -48,12 +50,13 @@ class TableFacts:
 
 
 def table_facts(df: DataFrame, numeric: list[str] | None = None, text: list[str] | None = None,
-                k: float = 1.5) -> TableFacts:
+                k: float = 1.5, quartiles: bool = True, moments: tuple[str, ...] = MOMENTS) -> TableFacts:
     """Rows, gaps, moments, quartiles, IQR outlier counts and text cardinalities.
 
     One aggregate gives counts, gaps, moments and quantile brackets; a second
     resolves the quartiles; a third counts values outside the fences; one
-    shuffle counts distinct text values.
+    shuffle counts distinct text values. Without ``quartiles`` only the first
+    aggregate and the distinct counts run.
     """
     fields = list(df.schema.fields)
     numeric = [f.name for f in fields if role_of(f.dataType) == NUMERIC_ROLE] if numeric is None else numeric
@@ -61,12 +64,12 @@ def table_facts(df: DataFrame, numeric: list[str] | None = None, text: list[str]
     extra = {"__rows": F.count(F.lit(1))}
     extra.update({f"m:{f.name}": F.count_if(missing(f.name, f.dataType)) for f in fields})
     extra.update({f"nn:{c}": F.count(col(c)) for c in text})
-    stats, facts = summarize(df, numeric, QUARTILES, extra=extra)
+    stats, facts = summarize(df, numeric, QUARTILES if quartiles else [], extra=extra, moments=moments)
     fences = {}
-    for c in numeric:
+    for c in numeric if quartiles else []:
         q1, q3 = stats[c]["q"][0.25], stats[c]["q"][0.75]
         fences[c] = None if q1 is None else (q1, q3, q1 - k * (q3 - q1), q3 + k * (q3 - q1))
-    outliers = outlier_counts(df, fences) if numeric else {}
+    outliers = outlier_counts(df, fences) if fences else {}
     distinct = {}
     if text:
         from tablescope.operators.quality import distinct_counts
@@ -79,8 +82,9 @@ def table_facts(df: DataFrame, numeric: list[str] | None = None, text: list[str]
 
 def engine_findings(df: DataFrame, limit: int = 15, facts: TableFacts | None = None) -> DataFrame:
     """Gaps, size, skew, outliers and identifier-like columns, in that order."""
-    facts = facts or table_facts(df, text=[f.name for f in df.schema.fields
-                                          if role_of(f.dataType) == CATEGORICAL_ROLE][:5])
+    numeric = [f.name for f in df.schema.fields if role_of(f.dataType) == NUMERIC_ROLE][:10]
+    facts = facts or table_facts(df, numeric=numeric, moments=SKEW_MOMENTS,
+                                 text=[f.name for f in df.schema.fields if role_of(f.dataType) == CATEGORICAL_ROLE][:5])
     n_rows, miss = facts.n_rows, facts.missing
     rows = []
     gaps = [c for c in facts.columns if n_rows and 100.0 * miss[c] / n_rows > 20][:5]
@@ -115,8 +119,9 @@ def engine_findings(df: DataFrame, limit: int = 15, facts: TableFacts | None = N
 
 def analyzer_findings(df: DataFrame, facts: TableFacts | None = None, corr: DataFrame | None = None) -> DataFrame:
     """Size, worst gaps, skew direction, strongest correlation, high cardinality."""
-    facts = facts or table_facts(df, text=[f.name for f in df.schema.fields
-                                          if role_of(f.dataType) == CATEGORICAL_ROLE][:5])
+    numeric = [f.name for f in df.schema.fields if role_of(f.dataType) == NUMERIC_ROLE]
+    facts = facts or table_facts(df, numeric=numeric[:5], quartiles=False, moments=SKEW_MOMENTS,
+                                 text=[f.name for f in df.schema.fields if role_of(f.dataType) == CATEGORICAL_ROLE][:5])
     n_rows, miss = facts.n_rows, facts.missing
     rows = [("table_size", None, "large" if n_rows > LARGE_TABLE_ROWS else "normal", float(n_rows),
              f"The table has {n_rows:,} rows and {len(facts.columns)} columns.")]
@@ -133,8 +138,9 @@ def analyzer_findings(df: DataFrame, facts: TableFacts | None = None, corr: Data
         if skew is not None and abs(skew) > 2:
             side = "right" if skew > 0 else "left"
             rows.append(("skew", c, side, skew, f"Column '{c}' is {side}-skewed (skewness {skew:.2f})."))
-    if len(facts.numeric) > 1:
-        corr = corr if corr is not None else correlation_matrix(df, facts.numeric)
+    all_numeric = [f.name for f in df.schema.fields if role_of(f.dataType) == NUMERIC_ROLE]
+    if len(all_numeric) > 1:
+        corr = corr if corr is not None else correlation_matrix(df, all_numeric)
         for r in strongest_correlation(corr).collect():
             rows.append(("strongest_correlation", r["var1"], r["var2"], r["correlation"],
                          f"The strongest linear relation is between '{r['var1']}' and '{r['var2']}' "
