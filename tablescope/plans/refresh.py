@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.plans import catalog, leaderboards, retail, rides, transactions
+from tablescope.session import shared_root
 
 
 def publish_refresh(spark: SparkSession, charts: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
@@ -45,15 +46,28 @@ def current_refresh(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{base}/{n}") for n in sorted(names)}
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """A small aggregate several charts read: written once to the checkpoint folder.
+
+    Checkpointing (rather than caching) keeps the refresh correct when an
+    executor is lost, and cuts the lineage back to the fact table.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def transaction_charts(txn: DataFrame) -> dict[str, DataFrame]:
-    filtered = transactions.txn_filter(txn)
+    """All flagged-transaction charts from one flag cube plus the record list."""
+    cube = _shared(transactions.flag_cube(transactions.txn_filter(txn)))
+    flagged = cube.agg(F.coalesce(F.sum(F.when(F.col("is_anomaly") == 1, F.col("rows"))), F.lit(0))
+                       .cast("bigint")).scalar()
     return {
-        "txn_kpis": transactions.txn_kpis(filtered),
-        "txn_by_hour": transactions.txn_by_hour(filtered),
-        "txn_amount_histogram": transactions.txn_amount_histogram(filtered),
-        "txn_by_age_band": transactions.txn_by_age_band(filtered),
-        "txn_by_day": transactions.txn_by_day(filtered),
-        "txn_records": transactions.flagged_records(txn),
+        "txn_kpis": transactions.kpis_from_cube(cube),
+        "txn_by_hour": transactions.hours_from_cube(cube),
+        "txn_amount_histogram": transactions.histogram_from_cube(cube),
+        "txn_by_age_band": transactions.bands_from_cube(cube),
+        "txn_by_day": transactions.days_from_cube(cube),
+        "txn_records": transactions.txn_records(transactions.txn_filter(txn, flag=1), total=flagged),
     }
 
 
@@ -70,26 +84,30 @@ def catalog_charts(titles: DataFrame) -> dict[str, DataFrame]:
 
 
 def retail_charts(lines: DataFrame, month_from: str = "2022-03", month_to: str = "2022-11") -> dict[str, DataFrame]:
+    """Monthly and country charts from one (month, country) cube; KPIs, products and customers scan the lines."""
+    cube = _shared(retail.month_country_cube(lines))
     return {
         "retail_kpis": retail.retail_kpis(lines, month_from, month_to),
-        "retail_monthly_revenue": retail.retail_monthly_revenue(lines),
-        "retail_mom_growth": retail.retail_mom_growth(lines),
-        "retail_country_revenue": retail.retail_country_revenue(lines),
+        "retail_monthly_revenue": retail.retail_monthly_revenue(lines, cube),
+        "retail_mom_growth": retail.retail_mom_growth(lines, cube),
+        "retail_country_revenue": retail.retail_country_revenue(lines, cube=cube),
         "retail_top_products": retail.retail_top_products(lines),
-        "retail_country_mix": retail.retail_country_mix(lines),
-        "retail_peak_trough": retail.retail_peak_trough(lines),
-        "retail_customer_spend": retail.retail_customer_spend(lines),
+        "retail_country_mix": retail.retail_country_mix(lines, cube=cube),
+        "retail_peak_trough": retail.retail_peak_trough(lines, cube=cube),
+        "retail_customer_spend": retail.retail_customer_spend(lines, cube),
     }
 
 
 def ride_charts(bookings: DataFrame) -> dict[str, DataFrame]:
+    """Every ride chart but the pickup ranking from one (vehicle, month, hour, payment) cube."""
+    cube = _shared(rides.ride_cube(bookings))
     return {
-        "ride_kpis": rides.ride_kpis(bookings),
-        "ride_monthly_revenue": rides.ride_monthly_revenue(bookings),
-        "ride_by_hour": rides.ride_by_hour(bookings),
-        "ride_vehicle_share": rides.ride_vehicle_share(bookings),
-        "ride_payment_mix": rides.ride_payment_mix(bookings),
-        "ride_value_by_vehicle": rides.ride_value_by_vehicle(bookings),
+        "ride_kpis": rides.kpis_from_cube(cube),
+        "ride_monthly_revenue": rides.monthly_from_cube(cube),
+        "ride_by_hour": rides.hours_from_cube(cube),
+        "ride_vehicle_share": rides.share_from_cube(cube),
+        "ride_payment_mix": rides.payments_from_cube(cube),
+        "ride_value_by_vehicle": rides.values_from_cube(cube),
         "ride_top_pickups": rides.ride_top_pickups(bookings),
     }
 

@@ -81,19 +81,32 @@ def retail_kpis(lines: DataFrame, month_from: str, month_to: str, country: str |
     )
 
 
-def monthly_totals(lines: DataFrame) -> DataFrame:
+def month_country_cube(lines: DataFrame) -> DataFrame:
+    """Revenue and lines per (calendar month, country): a few thousand rows at most.
+
+    Monthly and per-country reports can all be derived from it, so a refresh
+    of every retail chart scans the invoice lines only a few times.
+    """
+    return lines.groupBy(F.trunc(F.col("invoice_ts"), "month").alias("month"), "country").agg(
+        F.sum(revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+
+
+def monthly_totals(lines: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Revenue and lines per calendar month that has lines."""
+    if cube is not None:
+        return cube.groupBy("month").agg(F.sum("revenue").cast("double").alias("revenue"),
+                                         F.sum("lines").cast("bigint").alias("lines"))
     return (lines.groupBy(F.trunc(F.col("invoice_ts"), "month").alias("month"))
             .agg(F.sum(revenue()).cast("double").alias("revenue"), F.count(F.lit(1)).cast("bigint").alias("lines")))
 
 
-def retail_monthly_revenue(lines: DataFrame) -> DataFrame:
+def retail_monthly_revenue(lines: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Revenue per month from the first to the last month, gaps as zero.
 
     The month spine is generated from the min and max month of the (already
     aggregated, so tiny) monthly totals; it has one row per calendar month.
     """
-    monthly = monthly_totals(lines)
+    monthly = monthly_totals(lines, cube)
     spine = monthly.agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")))
                         .alias("month"))
     return (spine.join(monthly, "month", "left")
@@ -101,9 +114,10 @@ def retail_monthly_revenue(lines: DataFrame) -> DataFrame:
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
 
 
-def retail_mom_growth(lines: DataFrame) -> DataFrame:
+def retail_mom_growth(lines: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Whole-percent growth of rounded monthly revenue over the previous month."""
-    monthly = retail_monthly_revenue(lines).select("month", round_half_up(F.col("revenue")).cast("bigint").alias("v"))
+    monthly = retail_monthly_revenue(lines, cube).select(
+        "month", round_half_up(F.col("revenue")).cast("bigint").alias("v"))
     prev = F.lag("v").over(Window.orderBy("month"))
     growth = round_half_up(F.try_divide(F.lit(100.0) * (F.col("v") - prev), prev.cast("double")))
     with_growth = monthly.select("month", F.col("v").alias("revenue"), growth.cast("bigint").alias("growth_pct"),
@@ -111,13 +125,15 @@ def retail_mom_growth(lines: DataFrame) -> DataFrame:
     return with_growth.filter(F.col("i") > 1).drop("i")
 
 
-def country_revenue(lines: DataFrame) -> DataFrame:
+def country_revenue(lines: DataFrame, cube: DataFrame | None = None) -> DataFrame:
+    if cube is not None:
+        return cube.groupBy("country").agg(F.sum("revenue").cast("double").alias("revenue"))
     return lines.groupBy("country").agg(F.sum(revenue()).cast("double").alias("revenue"))
 
 
-def retail_country_revenue(lines: DataFrame, k: int = 8) -> DataFrame:
+def retail_country_revenue(lines: DataFrame, k: int = 8, cube: DataFrame | None = None) -> DataFrame:
     """The k leading countries by revenue and their percent of the largest."""
-    top = numbered_top(country_revenue(lines), [F.col("revenue").desc(), F.col("country").asc()], k)
+    top = numbered_top(country_revenue(lines, cube), [F.col("revenue").desc(), F.col("country").asc()], k)
     leader = F.first("revenue").over(Window.orderBy("position"))
     return top.select("position", "country", "revenue",
                       (F.lit(100.0) * F.try_divide(F.col("revenue"), leader)).alias("pct_of_largest"))
@@ -130,13 +146,14 @@ def retail_top_products(lines: DataFrame, k: int = 10) -> DataFrame:
         .select("position", "stockcode", "revenue")
 
 
-def retail_country_mix(lines: DataFrame, k: int = 4, other: str = "Other") -> DataFrame:
+def retail_country_mix(lines: DataFrame, k: int = 4, other: str = "Other",
+                       cube: DataFrame | None = None) -> DataFrame:
     """Top k countries under their names plus everything else as one row.
 
     Per-country totals are tiny (one row per country), so ranking them with a
     window is cheap; the final regroup folds the tail into ``other``.
     """
-    countries = country_revenue(lines)
+    countries = country_revenue(lines, cube)
     ranked = countries.withColumn(
         "rk", F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("country").asc())))
     folded = ranked.select(
@@ -154,9 +171,9 @@ def retail_country_mix(lines: DataFrame, k: int = 4, other: str = "Other") -> Da
                        (F.lit(100.0) * F.try_divide(F.col("revenue"), total)).alias("pct"))
 
 
-def retail_peak_trough(lines: DataFrame, k: int = 3) -> DataFrame:
+def retail_peak_trough(lines: DataFrame, k: int = 3, cube: DataFrame | None = None) -> DataFrame:
     """Best k and worst k months by revenue; troughs need at least k months."""
-    monthly = monthly_totals(lines).select("month", "revenue")
+    monthly = monthly_totals(lines, cube).select("month", "revenue")
     peaks = numbered_top(monthly, [F.col("revenue").desc(), F.col("month").asc()], k)
     troughs = numbered_top(monthly, [F.col("revenue").asc(), F.col("month").asc()], k)
     n_months = monthly.agg(F.count(F.lit(1))).scalar()
@@ -165,9 +182,9 @@ def retail_peak_trough(lines: DataFrame, k: int = 3) -> DataFrame:
                          .select(F.lit("trough").alias("kind"), "position", "month", "revenue")))
 
 
-def retail_customer_spend(lines: DataFrame) -> DataFrame:
+def retail_customer_spend(lines: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """One row: revenue per distinct customer and the leading country's share."""
-    countries = country_revenue(lines)
+    countries = country_revenue(lines, cube)
     # Ties on revenue go to the first name: order by (revenue desc, country asc).
     lead = countries.orderBy(F.col("revenue").desc(), F.col("country").asc()).limit(1)
     totals = lines.agg(

@@ -21,14 +21,35 @@ def booking_hour():
     return F.substring(F.col("booking_time"), 1, 2).try_cast("int")
 
 
-def ride_kpis(rides: DataFrame) -> DataFrame:
-    """Figures per vehicle type plus one row 'All', from one ``rollup``."""
-    agg = rides.rollup("vehicle_type").agg(
+def ride_cube(rides: DataFrame) -> DataFrame:
+    """Counts and sums per (vehicle type, month, hour, payment method): the charts' input.
+
+    Its size follows the product of those small domains (about ten thousand
+    rows), not the number of bookings, so one scan of the bookings serves the
+    figures, monthly, hourly, share, payment and value charts.
+    """
+    return rides.groupBy(
+        "vehicle_type", F.trunc(F.col("booking_date"), "month").alias("month"), booking_hour().alias("hour"),
+        "payment_method",
+    ).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.sum("booking_value").alias("value_sum"), F.count("booking_value").alias("value_count"),
+        F.sum("ride_distance").alias("distance_sum"), F.count("ride_distance").alias("distance_count"),
+        F.sum("driver_rating").alias("rating_sum"), F.count("driver_rating").alias("rating_count"),
+    )
+
+
+def _mean(total: str, count: str):
+    return F.try_divide(F.sum(total), F.sum(count))
+
+
+def kpis_from_cube(cube: DataFrame) -> DataFrame:
+    agg = cube.rollup("vehicle_type").agg(
         F.grouping("vehicle_type").alias("g"),
-        F.count(F.lit(1)).cast("bigint").alias("rides"),
-        F.coalesce(F.sum("booking_value"), F.lit(0.0)).cast("double").alias("revenue"),
-        F.avg("ride_distance").alias("avg_distance"),
-        F.avg("driver_rating").alias("avg_driver_rating"),
+        F.sum("rides").cast("bigint").alias("rides"),
+        F.coalesce(F.sum("value_sum"), F.lit(0.0)).cast("double").alias("revenue"),
+        _mean("distance_sum", "distance_count").alias("avg_distance"),
+        _mean("rating_sum", "rating_count").alias("avg_driver_rating"),
     )
     return agg.select(
         F.when(F.col("g") == 1, F.lit(ALL)).otherwise(F.col("vehicle_type")).alias("vehicle_type"),
@@ -36,27 +57,20 @@ def ride_kpis(rides: DataFrame) -> DataFrame:
     )
 
 
-def ride_monthly_revenue(rides: DataFrame, vehicle: str | None = None) -> DataFrame:
-    """Revenue and bookings per calendar month present."""
-    if vehicle is not None:
-        rides = rides.filter(F.col("vehicle_type") == vehicle)
-    return rides.groupBy(F.trunc(F.col("booking_date"), "month").alias("month")).agg(
-        F.coalesce(F.sum("booking_value"), F.lit(0.0)).cast("double").alias("revenue"),
-        F.count(F.lit(1)).cast("bigint").alias("rides"),
+def monthly_from_cube(cube: DataFrame) -> DataFrame:
+    return cube.groupBy("month").agg(
+        F.coalesce(F.sum("value_sum"), F.lit(0.0)).cast("double").alias("revenue"),
+        F.sum("rides").cast("bigint").alias("rides"),
     )
 
 
-def ride_by_hour(rides: DataFrame, vehicle: str | None = None) -> DataFrame:
-    """Bookings for hours 0..23, zero-filled."""
-    if vehicle is not None:
-        rides = rides.filter(F.col("vehicle_type") == vehicle)
-    counts = rides.groupBy(booking_hour().alias("hour")).agg(F.count(F.lit(1)).alias("rides"))
-    return zero_fill(int_spine(rides.sparkSession, "hour", range(24)), counts, "hour", ["rides"]).orderBy("hour")
+def hours_from_cube(cube: DataFrame) -> DataFrame:
+    counts = cube.groupBy("hour").agg(F.sum("rides").alias("rides"))
+    return zero_fill(int_spine(cube.sparkSession, "hour", range(24)), counts, "hour", ["rides"]).orderBy("hour")
 
 
-def ride_vehicle_share(rides: DataFrame, vehicle: str | None = None) -> DataFrame:
-    """Bookings per vehicle type and percent of all (unfiltered) bookings."""
-    counts = rides.groupBy("vehicle_type").agg(F.count(F.lit(1)).cast("bigint").alias("rides"))
+def share_from_cube(cube: DataFrame, vehicle: str | None = None) -> DataFrame:
+    counts = cube.groupBy("vehicle_type").agg(F.sum("rides").cast("bigint").alias("rides"))
     shares = counts.select("vehicle_type", "rides",
                            (F.lit(100.0) * F.try_divide(F.col("rides").cast("double"),
                                                         F.sum("rides").over(Window.partitionBy()))).alias("pct"))
@@ -65,24 +79,21 @@ def ride_vehicle_share(rides: DataFrame, vehicle: str | None = None) -> DataFram
     return shares
 
 
-def ride_payment_mix(rides: DataFrame) -> DataFrame:
-    """Bookings per payment method, descending, with shares of total and largest."""
-    counts = (rides.filter(F.col("payment_method").isNotNull()).groupBy("payment_method")
-              .agg(F.count(F.lit(1)).cast("bigint").alias("rides")))
+def payments_from_cube(cube: DataFrame) -> DataFrame:
+    counts = (cube.filter(F.col("payment_method").isNotNull()).groupBy("payment_method")
+              .agg(F.sum("rides").cast("bigint").alias("rides")))
     everything = Window.partitionBy()
-    ranked = counts.select(
+    return counts.select(
         F.row_number().over(Window.orderBy(F.col("rides").desc(), F.col("payment_method").asc()))
         .cast("int").alias("position"),
         "payment_method", "rides",
         (F.lit(100.0) * F.col("rides") / F.sum("rides").over(everything)).alias("pct_of_total"),
         (F.lit(100.0) * F.col("rides") / F.max("rides").over(everything)).alias("pct_of_largest"),
     )
-    return ranked
 
 
-def ride_value_by_vehicle(rides: DataFrame, vehicle: str | None = None) -> DataFrame:
-    """Mean booking value per vehicle type and its percent of the highest mean."""
-    means = rides.groupBy("vehicle_type").agg(F.avg("booking_value").alias("avg_value"))
+def values_from_cube(cube: DataFrame, vehicle: str | None = None) -> DataFrame:
+    means = cube.groupBy("vehicle_type").agg(_mean("value_sum", "value_count").alias("avg_value"))
     out = means.select("vehicle_type", "avg_value",
                        (F.lit(100.0) * F.try_divide(F.col("avg_value"),
                                                     F.max("avg_value").over(Window.partitionBy())))
@@ -92,6 +103,40 @@ def ride_value_by_vehicle(rides: DataFrame, vehicle: str | None = None) -> DataF
     return out
 
 
+def _for_vehicle(rides: DataFrame, vehicle: str | None) -> DataFrame:
+    return rides if vehicle is None else rides.filter(F.col("vehicle_type") == vehicle)
+
+
+def ride_kpis(rides: DataFrame) -> DataFrame:
+    """Figures per vehicle type plus one row 'All', from one ``rollup``."""
+    return kpis_from_cube(ride_cube(rides))
+
+
+def ride_monthly_revenue(rides: DataFrame, vehicle: str | None = None) -> DataFrame:
+    """Revenue and bookings per calendar month present."""
+    return monthly_from_cube(ride_cube(_for_vehicle(rides, vehicle)))
+
+
+def ride_by_hour(rides: DataFrame, vehicle: str | None = None) -> DataFrame:
+    """Bookings for hours 0..23, zero-filled."""
+    return hours_from_cube(ride_cube(_for_vehicle(rides, vehicle)))
+
+
+def ride_vehicle_share(rides: DataFrame, vehicle: str | None = None) -> DataFrame:
+    """Bookings per vehicle type and percent of all (unfiltered) bookings."""
+    return share_from_cube(ride_cube(rides), vehicle)
+
+
+def ride_payment_mix(rides: DataFrame) -> DataFrame:
+    """Bookings per payment method, descending, with shares of total and largest."""
+    return payments_from_cube(ride_cube(rides))
+
+
+def ride_value_by_vehicle(rides: DataFrame, vehicle: str | None = None) -> DataFrame:
+    """Mean booking value per vehicle type and its percent of the highest mean."""
+    return values_from_cube(ride_cube(rides), vehicle)
+
+
 def ride_top_pickups(rides: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest pickup locations (exact text), numbered."""
     counts = rides.groupBy("pickup_location").agg(F.count(F.lit(1)).cast("bigint").alias("rides"))

@@ -7,7 +7,7 @@ is zero-filled, so a chart never loses a bar when a slice is empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.plans.common import int_spine, numbered_top, zero_fill
@@ -42,73 +42,122 @@ def txn_filter(df: DataFrame, flag: int | None = None, day: int | None = None, h
     return df.filter(cond)
 
 
-def txn_kpis(filtered: DataFrame) -> DataFrame:
-    """One row: rows, flagged rows, flagged percent, mean amount, mean balance."""
-    flagged = F.count_if(F.col("is_anomaly") == 1)
-    rows = F.count(F.lit(1))
-    return filtered.agg(
+def _amount_bin() -> Column:
+    amount = F.col("amount")
+    bin_expr = None
+    for i in range(len(AMOUNT_EDGES) - 1):
+        cond = (amount >= AMOUNT_EDGES[i]) & (amount < AMOUNT_EDGES[i + 1])
+        bin_expr = F.when(cond, F.lit(i)) if bin_expr is None else bin_expr.when(cond, F.lit(i))
+    return bin_expr
+
+
+def _age_band() -> Column:
+    age = F.col("age")
+    return F.when(age.isNull(), F.lit(None)).when(age <= 30, "18-30").when(age <= 45, "31-45").otherwise("46-64")
+
+
+def flag_cube(filtered: DataFrame) -> DataFrame:
+    """Counts and sums per (hour, day, amount bin, age band, flag): every chart's input.
+
+    A few thousand rows at most, whatever the table size; built with one
+    partial-then-final aggregation, so one scan of the transactions serves
+    the headline figures and all four charts.
+    """
+    return filtered.groupBy(
+        "hour", "day", _amount_bin().alias("bin"), _age_band().alias("band"), "is_anomaly"
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("amount").alias("amount_sum"),
+        F.count("amount").alias("amount_count"),
+        F.sum("balance").alias("balance_sum"),
+        F.count("balance").alias("balance_count"),
+    )
+
+
+def _rows_where(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0))
+
+
+def kpis_from_cube(cube: DataFrame) -> DataFrame:
+    rows = F.coalesce(F.sum("rows"), F.lit(0))
+    flagged = _rows_where(F.col("is_anomaly") == 1)
+    return cube.agg(
         rows.cast("bigint").alias("rows"),
         flagged.cast("bigint").alias("flagged"),
         F.coalesce(F.try_divide(F.lit(100.0) * flagged, rows), F.lit(0.0)).alias("flagged_pct"),
-        F.coalesce(F.avg("amount"), F.lit(0.0)).alias("mean_amount"),
-        F.coalesce(F.avg("balance"), F.lit(0.0)).alias("mean_balance"),
+        F.coalesce(F.try_divide(F.sum("amount_sum"), F.sum("amount_count")), F.lit(0.0)).alias("mean_amount"),
+        F.coalesce(F.try_divide(F.sum("balance_sum"), F.sum("balance_count")), F.lit(0.0)).alias("mean_balance"),
     )
 
 
-def _split_counts(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).agg(
-        F.count_if(F.col("is_anomaly") == 0).alias("normal"),
-        F.count_if(F.col("is_anomaly") == 1).alias("flagged"),
+def _split_from_cube(cube: DataFrame, key: str) -> DataFrame:
+    return cube.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        _rows_where(F.col("is_anomaly") == 0).alias("normal"),
+        _rows_where(F.col("is_anomaly") == 1).alias("flagged"),
     )
 
 
-def txn_by_hour(filtered: DataFrame) -> DataFrame:
-    """Normal and flagged counts for hours 0..19, zero-filled."""
-    spine = int_spine(filtered.sparkSession, "hour", CHART_HOURS)
-    counts = _split_counts(filtered.filter(F.col("hour").between(0, 19)), "hour")
+def hours_from_cube(cube: DataFrame) -> DataFrame:
+    spine = int_spine(cube.sparkSession, "hour", CHART_HOURS)
+    counts = _split_from_cube(cube.filter(F.col("hour").between(0, 19)), "hour")
     return zero_fill(spine, counts, "hour", ["normal", "flagged"]).orderBy("hour")
 
 
-def txn_by_day(filtered: DataFrame) -> DataFrame:
-    """Normal and flagged counts for day codes 1..9, zero-filled."""
-    spine = int_spine(filtered.sparkSession, "day", DAY_CODES)
-    counts = _split_counts(filtered.filter(F.col("day").between(1, 9)), "day")
+def days_from_cube(cube: DataFrame) -> DataFrame:
+    spine = int_spine(cube.sparkSession, "day", DAY_CODES)
+    counts = _split_from_cube(cube.filter(F.col("day").between(1, 9)), "day")
     return zero_fill(spine, counts, "day", ["normal", "flagged"]).orderBy("day")
 
 
-def txn_amount_histogram(filtered: DataFrame) -> DataFrame:
-    """Normal and flagged counts per amount bin [lo, hi), zero-filled."""
-    spark = filtered.sparkSession
-    amount = F.col("amount")
-    bin_expr = None
-    for i in range(len(AMOUNT_EDGES) - 1):
-        lo, hi = AMOUNT_EDGES[i], AMOUNT_EDGES[i + 1]
-        cond = (amount >= lo) & (amount < hi)
-        bin_expr = F.when(cond, F.lit(i)) if bin_expr is None else bin_expr.when(cond, F.lit(i))
-    binned = filtered.withColumn("bin", bin_expr).filter(F.col("bin").isNotNull())
-    bins = spark.createDataFrame(
+def histogram_from_cube(cube: DataFrame) -> DataFrame:
+    bins = cube.sparkSession.createDataFrame(
         [(i, f"${AMOUNT_EDGES[i]}-{AMOUNT_EDGES[i + 1]}", float(AMOUNT_EDGES[i]), float(AMOUNT_EDGES[i + 1]))
          for i in range(len(AMOUNT_EDGES) - 1)],
         "bin int, label string, lo double, hi double",
     )
-    filled = zero_fill(bins.select("bin"), _split_counts(binned, "bin"), "bin", ["normal", "flagged"])
+    filled = zero_fill(bins.select("bin"), _split_from_cube(cube, "bin"), "bin", ["normal", "flagged"])
     return bins.join(filled, "bin").select("bin", "label", "lo", "hi", "normal", "flagged").orderBy("bin")
 
 
+def bands_from_cube(cube: DataFrame) -> DataFrame:
+    spine = cube.sparkSession.createDataFrame([(b,) for b in AGE_BANDS], "band string")
+    return zero_fill(spine, _split_from_cube(cube, "band"), "band", ["normal", "flagged"]).orderBy("band")
+
+
+def txn_kpis(filtered: DataFrame) -> DataFrame:
+    """One row: rows, flagged rows, flagged percent, mean amount, mean balance (0 when empty)."""
+    return kpis_from_cube(flag_cube(filtered))
+
+
+def txn_by_hour(filtered: DataFrame) -> DataFrame:
+    """Normal and flagged counts for hours 0..19, zero-filled."""
+    return hours_from_cube(flag_cube(filtered))
+
+
+def txn_by_day(filtered: DataFrame) -> DataFrame:
+    """Normal and flagged counts for day codes 1..9, zero-filled."""
+    return days_from_cube(flag_cube(filtered))
+
+
+def txn_amount_histogram(filtered: DataFrame) -> DataFrame:
+    """Normal and flagged counts per amount bin [lo, hi), zero-filled; out-of-range amounts dropped."""
+    return histogram_from_cube(flag_cube(filtered))
+
+
 def txn_by_age_band(filtered: DataFrame) -> DataFrame:
     """Normal and flagged counts per age band; ages outside 18..64 join the nearest band."""
-    spark = filtered.sparkSession
-    age = F.col("age")
-    band = F.when(age <= 30, "18-30").when(age <= 45, "31-45").otherwise("46-64")
-    counts = _split_counts(filtered.filter(age.isNotNull()).withColumn("band", band), "band")
-    spine = spark.createDataFrame([(b,) for b in AGE_BANDS], "band string")
-    return zero_fill(spine, counts, "band", ["normal", "flagged"]).orderBy("band")
+    return bands_from_cube(flag_cube(filtered))
+
 
+def txn_records(filtered: DataFrame, k: int = 50, total: Column | None = None) -> DataFrame:
+    """The first k matching rows by id with a status label and the match total.
 
-def txn_records(filtered: DataFrame, k: int = 50) -> DataFrame:
-    """The first k matching rows by id with a status label and the match total."""
+    ``total`` may be given as a scalar column computed elsewhere (for example
+    from the flag cube) to save a scan.
+    """
     order = [F.col(c).asc_nulls_first() for c in ["txn_id", "amount", "hour", "day", "age", "balance"]]
-    total = filtered.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+    if total is None:
+        total = filtered.agg(F.count(F.lit(1)).cast("bigint")).scalar()
     top = numbered_top(filtered, order, k)
     return top.select(
         "position", "txn_id", "amount", "hour", "day", "age", "balance",

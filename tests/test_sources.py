@@ -7,6 +7,9 @@ import zipfile
 
 import pytest
 
+from tablescope.plans import retail as retail_plans
+from tablescope.plans import rides as ride_plans
+from tablescope.plans import transactions as txn_plans
 from tablescope.sources import database, datasets, encodings, uploads, workbooks
 
 
@@ -121,3 +124,28 @@ def test_refresh_publishes_all_charts_together(spark, data_root):
     refresh.publish_refresh(spark, {"only": lines.limit(3)}, out)
     current = refresh.current_refresh(spark, out)
     assert list(current) == ["only"] and current["only"].count() == 3
+
+
+@pytest.mark.parametrize("table,builder,direct", [
+    ("transactions", "transaction_charts", {
+        "txn_kpis": lambda t: txn_plans.txn_kpis(txn_plans.txn_filter(t)),
+        "txn_by_hour": lambda t: txn_plans.txn_by_hour(txn_plans.txn_filter(t)),
+        "txn_records": lambda t: txn_plans.flagged_records(t)}),
+    ("rides", "ride_charts", {
+        "ride_kpis": lambda r: ride_plans.ride_kpis(r),
+        "ride_payment_mix": lambda r: ride_plans.ride_payment_mix(r)}),
+    ("invoice_lines", "retail_charts", {
+        "retail_mom_growth": lambda x: retail_plans.retail_mom_growth(x),
+        "retail_country_mix": lambda x: retail_plans.retail_country_mix(x),
+        "retail_customer_spend": lambda x: retail_plans.retail_customer_spend(x)}),
+], ids=["transactions", "rides", "retail"])
+def test_refresh_charts_equal_direct_reports(spark, data_root, table, builder, direct):
+    import oracle
+    from tablescope.plans import refresh
+
+    df = spark.read.parquet(os.path.join(data_root, "odd", f"{table}.parquet"))
+    charts = getattr(refresh, builder)(df)
+    for name, make in direct.items():
+        a = oracle.normalise([tuple(r) for r in charts[name].collect()])
+        b = oracle.normalise([tuple(r) for r in make(df).collect()])
+        assert len(a) == len(b) and all(oracle.close(x, y, 1e-9) for x, y in zip(a, b)), name
