@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import (
-    CATEGORICAL_ROLE, NUMERIC_ROLE, col, missing, non_finite, role_of,
+    CATEGORICAL_ROLE, NUMERIC_ROLE, col, is_floating, missing, non_finite, role_of,
 )
 
 _COUNT = "__rows"
@@ -176,11 +176,10 @@ def non_finite_counts(df: DataFrame) -> DataFrame:
 
 
 def _as_key(name: str, data_type) -> Column:
+    """The value as text for exact distinct counting; -0.0 and 0.0 count as one value."""
     c = col(name)
-    if role_of(data_type) == NUMERIC_ROLE and not isinstance(data_type, type(None)):
-        from tablescope.functions.columns import is_floating
-        if is_floating(data_type):
-            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    if is_floating(data_type):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
     return c.cast("string")
 
 
