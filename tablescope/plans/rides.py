@@ -44,17 +44,16 @@ def _mean(total: str, count: str):
 
 
 def kpis_from_cube(cube: DataFrame) -> DataFrame:
-    agg = cube.rollup("vehicle_type").agg(
-        F.grouping("vehicle_type").alias("g"),
-        F.sum("rides").cast("bigint").alias("rides"),
+    """Figures per vehicle type, plus the 'All' row, which exists even for no bookings."""
+    figures = [
+        F.coalesce(F.sum("rides"), F.lit(0)).cast("bigint").alias("rides"),
         F.coalesce(F.sum("value_sum"), F.lit(0.0)).cast("double").alias("revenue"),
         _mean("distance_sum", "distance_count").alias("avg_distance"),
         _mean("rating_sum", "rating_count").alias("avg_driver_rating"),
-    )
-    return agg.select(
-        F.when(F.col("g") == 1, F.lit(ALL)).otherwise(F.col("vehicle_type")).alias("vehicle_type"),
-        "rides", "revenue", "avg_distance", "avg_driver_rating",
-    )
+    ]
+    per_type = cube.groupBy("vehicle_type").agg(*figures)
+    overall = cube.agg(*figures).select(F.lit(ALL).alias("vehicle_type"), "*")
+    return per_type.unionByName(overall)
 
 
 def monthly_from_cube(cube: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def _for_vehicle(rides: DataFrame, vehicle: str | None) -> DataFrame:
 
 
 def ride_kpis(rides: DataFrame) -> DataFrame:
-    """Figures per vehicle type plus one row 'All', from one ``rollup``."""
+    """Figures per vehicle type plus one row 'All' over every booking."""
     return kpis_from_cube(ride_cube(rides))
 
 
