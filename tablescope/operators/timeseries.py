@@ -4,7 +4,9 @@ Order-dependent operators need each row's position in its series. A window
 ``row_number`` over a whole series would put that series into one task, so
 positions are computed the way a distributed ``zipWithIndex`` does it:
 
-1. range-partition the rows by (series keys, order) and sort each partition;
+1. range-partition the rows by (series keys, order, input row id) and sort
+   each partition; the row id splits a heavily repeated order value over
+   several partitions;
    ``monotonically_increasing_id`` then numbers rows inside each partition;
 2. the numbered rows are checkpointed to the shared folder, which fixes the
    numbering and cuts the lineage;
@@ -44,7 +46,7 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """Adds ``name``: the row's 0-based (or ``start``-based) position in its series.
 
     Rows are ordered by ``order`` within each group of ``keys``; exact ties get
-    consecutive positions in an arbitrary order. With ``total``, a column of
+    consecutive positions in the order the rows were read. With ``total``, a column of
     that name holds the length of the row's series, taken from the same small
     offsets table, so no second join is needed. See the module notes for how
     this stays distributed.
@@ -53,8 +55,12 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     shared_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [col(k) for k in keys]
-    ranged = (df.repartitionByRange(n_parts, *key_cols, *order)
-              .sortWithinPartitions(*key_cols, *order)
+    # The input row id breaks exact ties, so a single (keys, order) value held
+    # by a large share of the rows is still split over many range partitions.
+    tagged = df.withColumn("__tie", F.monotonically_increasing_id())
+    ranged = (tagged.repartitionByRange(n_parts, *key_cols, *order, F.col("__tie"))
+              .sortWithinPartitions(*key_cols, *order, F.col("__tie"))
+              .drop("__tie")
               .withColumn("__mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col("__mid"), _ID_BITS)
@@ -66,10 +72,15 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     if total is not None:
         offsets = offsets.withColumn(total, F.sum("__n").over(Window.partitionBy(*key_cols)))
         extra = [total]
-    offsets = offsets.select(*keys, "__pid", "__offset", "__first", *extra)
+    renamed = [f"__key{i}" for i in range(len(keys))]
+    offsets = offsets.select(*[col(k).alias(r) for k, r in zip(keys, renamed)], "__pid", "__offset", "__first",
+                             *extra)
     if offsets.count() <= 1_000_000:
         offsets = F.broadcast(offsets)
-    joined = ranged.withColumn("__pid", part).join(offsets, [*keys, "__pid"])
+    # NULL keys form their own series, as in a GROUP BY, so the keys match null-safely.
+    left = ranged.withColumn("__pid", part)
+    cond = [left["__pid"] == offsets["__pid"]] + [left[k].eqNullSafe(offsets[r]) for k, r in zip(keys, renamed)]
+    joined = left.join(offsets, cond).drop(offsets["__pid"]).drop(*renamed)
     pos = F.col("__offset") + F.col("__mid") - F.col("__first") + F.lit(start)
     return joined.withColumn(name, pos.cast("bigint")).drop("__mid", "__pid", "__offset", "__first")
 
@@ -169,7 +180,10 @@ def daily_grid(df: DataFrame, keys: Sequence[str], day_col: str, value_column: s
     daily = pts.groupBy(*keys, "day").agg(F.avg("v").alias("__mean"))
     spans = daily.groupBy(*keys).agg(F.min("day").alias("__lo"), F.max("day").alias("__hi"))
     grid = spans.select(*keys, F.explode(F.sequence("__lo", "__hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    joined = grid.join(daily, [*keys, "day"], "left")
+    means = daily.select(*[col(k).alias(f"__key{i}") for i, k in enumerate(keys)], F.col("day").alias("__day"),
+                         "__mean")
+    cond = [grid["day"] == means["__day"]] + [grid[k].eqNullSafe(means[f"__key{i}"]) for i, k in enumerate(keys)]
+    joined = grid.join(means, cond, "left")
     w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(*keys, "day", F.last("__mean", ignorenulls=True).over(w).alias("close_mean"),
                          F.col("__mean").isNull().alias("filled"))

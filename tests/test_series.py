@@ -39,6 +39,29 @@ def test_positions_survive_repartitioning(spark):
         assert [p for _, p in rows] == list(range(len(rows)))
 
 
+def test_hot_order_value_is_split_and_numbered_exactly(spark):
+    # One (key, order) value holds 60% of the rows; NULL keys and order values are mixed in.
+    n = 30000
+    df = spark.range(0, n).select(
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.lit("a")).alias("k"),
+        F.when(F.col("id") < n * 0.6, F.lit(5)).when(F.col("id") % 11 == 0, F.lit(None))
+        .otherwise(F.col("id")).alias("t"), F.col("id").alias("row"))
+    out = ts.with_positions(df.repartition(7), ["k"], [F.col("t")], partitions=8, total="len")
+    rows = out.collect()
+    assert len(rows) == n
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r["k"], []).append(r)
+    for key_rows in by_key.values():
+        assert sorted(r["position"] for r in key_rows) == list(range(len(key_rows)))
+        assert {r["len"] for r in key_rows} == {len(key_rows)}
+        ordered = sorted(key_rows, key=lambda r: r["position"])
+        ts_seq = [(r["t"] is not None, r["t"] if r["t"] is not None else 0) for r in ordered]
+        assert ts_seq == sorted(ts_seq)
+    hot = out.filter(F.col("t") == 5).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot > 1
+
+
 def test_trailing_mean_crosses_blocks(spark):
     df = spark.range(0, 250).select(F.lit("s").alias("k"), F.col("id").alias("position"),
                                     F.col("id").cast("double").alias("v"), F.lit(30).alias("w"))
@@ -74,3 +97,15 @@ def test_arima_recovers_known_coefficients():
         y[t] = phi * y[t - 1] + e[t] + theta * e[t - 1]
     got_phi, got_theta = ts.fit_arima_111(np.cumsum(y))
     assert got_phi == pytest.approx(phi, abs=0.08) and got_theta == pytest.approx(theta, abs=0.08)
+
+
+def test_daily_grid_fills_a_null_keyed_series(spark):
+    start = dt.date(2024, 1, 1)
+    rows = [(None, start, 10.0), (None, start, 20.0), (None, start + dt.timedelta(days=3), 40.0),
+            ("x", start, 1.0), ("x", start + dt.timedelta(days=1), None)]
+    df = spark.createDataFrame(rows, "symbol string, d date, close double")
+    out = sorted(((r["symbol"] or ""), r["day"], r["close_mean"], r["filled"])
+                 for r in ts.daily_grid(df, ["symbol"], "d", "close").collect())
+    day = [start + dt.timedelta(days=i) for i in range(4)]
+    assert out == [("", day[0], 15.0, False), ("", day[1], 15.0, True), ("", day[2], 15.0, True),
+                   ("", day[3], 40.0, False), ("x", day[0], 1.0, False)]
