@@ -46,15 +46,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``. A session without it (a laptop or a
-    test) gets a fresh private folder, which is then set on the session so that
-    every later call and ``DataFrame.checkpoint`` use the same place.
+    test) gets a fresh private folder as the context's checkpoint folder, so
+    every later call and ``DataFrame.checkpoint`` use the same place. The
+    setting itself cannot change once the context runs, hence the context.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tablescope-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablescope-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
