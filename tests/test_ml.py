@@ -39,6 +39,25 @@ def test_class_quotas_sum_and_stay_within_one():
     assert all(abs(q[k] - 0.3 * v) <= 1 for k, v in counts.items())
 
 
+def test_class_quota_table_matches_class_quotas(spark):
+    rng = np.random.default_rng(7)
+    counts = {f"c{i}": int(v) for i, v in enumerate(rng.integers(1, 60, size=300))}
+    counts["c_big"] = 20000
+    df = spark.createDataFrame(list(counts.items()), "label string, n bigint")
+    for share in (0.1, 0.3):
+        got = {r["label"]: r["__quota"] for r in ml.class_quota_table(df, "label", share, sum(counts.values())).collect()}
+        assert got == ml.class_quotas(counts, share)
+
+
+def test_split_with_many_classes_keeps_the_driver_out(spark, small):
+    txn = spark.read.parquet(f"{small}/transactions.parquet")
+    key = ["txn_id", "amount", "hour", "day", "age", "balance", "is_anomaly"]
+    a = ml.split_rows(txn, "is_anomaly")
+    b = ml.split_rows(txn, "is_anomaly", driver_classes=1)
+    assert sorted(tuple(r) for r in a.select(*key, "split").collect()) == \
+        sorted(tuple(r) for r in b.select(*key, "split").collect())
+
+
 def test_split_is_stratified_disjoint_complete_and_repeatable(spark, small):
     txn = spark.read.parquet(f"{small}/transactions.parquet")
     a = ml.split_rows(txn, "is_anomaly")
