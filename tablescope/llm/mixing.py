@@ -119,7 +119,8 @@ def mix_sources(documents: DataFrame, size: Column, block_words: int = 512, weig
     slots = draw_slots(targets, block_words).groupBy(F.col("source").alias("_from"), "block", "take").count()
     overlap = F.greatest(F.lit(0), F.least(F.col("_end") - F.col("_block") * block_words, F.col("take"))
                          - F.greatest(F.col("_first") - F.col("_block") * block_words, F.lit(0)))
-    taken = (pieces.join(slots, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_block") == F.col("block")),
+    # Spark takes rows made by explode for as few as their source; both sides grow with the corpus, so they are sorted.
+    taken = (pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("_from")) & (F.col("_block") == F.col("block")),
                          "left")
              .groupBy("source", "_part", "_row", "doc_id", "text_key", "size")
              .agg(F.coalesce(F.sum(overlap * F.col("count")), F.lit(0)).alias("taken")))
