@@ -91,6 +91,7 @@ def repeated_lines(documents: DataFrame, min_documents: int = 10, keep_first: bo
                      "line"))
     order = [*_KEY, *_DOCUMENT, "line"]
     shared_root(documents.sparkSession)
+    lines = lines.checkpoint()  # the range partitioning reads its input twice
     marked = (lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
         lambda batches: _mark_runs(batches, min_documents, keep_first),
         "key long, key2 long, id long, text_key long, line int, settled boolean").distinct().checkpoint())
