@@ -40,8 +40,10 @@ def daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day close forecasts per symbol, written per symbol under the shared folder."""
     grid = ts.daily_grid(read_table(spark, data_dir, "quotes"), ["symbol"], "trade_date", "close")
     path = scratch_path(spark, "daily_forecast")
-    ts.daily_forecast(grid, ["symbol"]).write.mode("overwrite").partitionBy("symbol").parquet(path)
-    return spark.read.parquet(path).select("symbol", "day", "horizon", "forecast")
+    forecast = ts.daily_forecast(grid, ["symbol"])
+    forecast.write.mode("overwrite").partitionBy("symbol").parquet(path)
+    # With the written schema, symbols that look like numbers stay text.
+    return spark.read.schema(forecast.schema).parquet(path).select("symbol", "day", "horizon", "forecast")
 
 
 def timeseries_report(spark: SparkSession, data_dir: str) -> DataFrame:

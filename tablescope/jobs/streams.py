@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescope.session import scratch_path
+from tablescope.session import shared_root
 from tablescope.streaming import aggregates as agg
 
 
 def _drain(spark: SparkSession, data_dir: str, table: str, build, label: str) -> DataFrame:
-    base = scratch_path(spark, label)
+    """Run to the end of what has arrived; the next run of a job on the same folder goes on from there."""
+    base = f"{shared_root(spark)}/{label}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
     stream = agg.read_stream(spark, data_dir, f"{table}.parquet")
     return agg.drain(spark, build(stream), f"{base}/table", f"{base}/checkpoint")
 

@@ -65,6 +65,8 @@ def numeric_text_report(df: DataFrame, columns: Sequence[str] | None = None) ->
             v = F.trim(col(c))
             exprs += [F.count_if(col(c).isNotNull() & ~v.rlike(NUMBER_PATTERN)).alias(f"bad{i}"),
                       F.count_if(col(c).isNotNull() & ~v.rlike(INTEGER_PATTERN)).alias(f"frac{i}"),
+                      F.count_if(col(c).isNotNull() & v.try_cast("bigint").isNull()).alias(f"wide{i}"),
+                      F.count_if(col(c).isNotNull() & v.try_cast("decimal(38,0)").isNull()).alias(f"over{i}"),
                       F.count(col(c)).alias(f"n{i}")]
     row = df.agg(*exprs).first() if exprs else None
     rows = []
@@ -74,27 +76,24 @@ def numeric_text_report(df: DataFrame, columns: Sequence[str] | None = None) ->
             continue
         bad, frac, n = row[f"bad{i}"], row[f"frac{i}"], row[f"n{i}"]
         if n > 0 and bad == 0:
-            rows.append((c, "BIGINT" if frac == 0 else "DOUBLE", 0))
+            # Integers beyond 64 bits stay exact as DECIMAL, and as text beyond 38 digits.
+            whole = "BIGINT" if row[f"wide{i}"] == 0 else "DECIMAL(38,0)" if row[f"over{i}"] == 0 else "STRING"
+            rows.append((c, whole if frac == 0 else "DOUBLE", 0))
         else:
             rows.append((c, "STRING", int(bad)))
     return df.sparkSession.createDataFrame(rows, "column_name string, new_type string, non_numeric_values bigint")
 
 
 def coerce_numeric(df: DataFrame, report: DataFrame | None = None) -> DataFrame:
-    """Cast the text columns that hold only numbers to BIGINT or DOUBLE."""
+    """Cast the text columns that hold only numbers to BIGINT, DECIMAL(38,0) or DOUBLE."""
     report = report if report is not None else numeric_text_report(df)
     target = {r["column_name"]: r["new_type"] for r in report.collect()}
     types = _types(df)
     out = []
     for f in df.schema.fields:
         t = target.get(f.name)
-        if role_of(types[f.name]) == CATEGORICAL_ROLE and t in ("BIGINT", "DOUBLE"):
-            v = F.trim(col(f.name))
-            if t == "BIGINT":
-                # Integers beyond 64 bits do not fit; they become DOUBLE-valued through DECIMAL.
-                out.append(v.try_cast("bigint").alias(f.name))
-            else:
-                out.append(v.try_cast("double").alias(f.name))
+        if role_of(types[f.name]) == CATEGORICAL_ROLE and t not in (None, "STRING"):
+            out.append(F.trim(col(f.name)).try_cast(t).alias(f.name))
         else:
             out.append(col(f.name))
     return df.select(out)
@@ -305,10 +304,13 @@ def sample_rows(df: DataFrame, n: int, seed: int = 42, prefilter_above: int = 20
 def _plain_text(name: str, data_type) -> Column:
     c = col(name)
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        as_dec = F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c.cast("string")).otherwise(
-            F.coalesce(c.try_cast("decimal(38,12)").cast("string"), c.cast("string")))
-        trimmed = F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-        return trimmed
+        shortest = c.cast("string")  # in scientific notation below 0.001 and from 10,000,000 on
+        plain = F.when(F.abs(c) < 1, F.when(F.abs(c) >= 1e-20, shortest.try_cast("decimal(38,37)"))
+                       .cast("string")).otherwise(F.coalesce(shortest.try_cast("decimal(38,18)").cast("string"),
+                                                             shortest.try_cast("decimal(38,0)").cast("string")))
+        text = F.when(shortest.contains("E"), F.coalesce(plain, shortest)).otherwise(shortest)
+        return F.when(text.contains("E"), text).otherwise(
+            F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ""))
     if isinstance(data_type, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescope.functions.columns import (
     CATEGORICAL_ROLE, NUMERIC_ROLE, col, is_floating, missing, non_finite, role_of,
@@ -176,8 +177,13 @@ def non_finite_counts(df: DataFrame) -> DataFrame:
 
 
 def _as_key(name: str, data_type) -> Column:
-    """The value as text for exact distinct counting; -0.0 and 0.0 count as one value."""
+    """The value as text for exact distinct counting; -0.0 and 0.0 count as one value.
+
+    Instants are told apart by their microseconds, since local times repeat when clocks go back.
+    """
     c = col(name)
+    if isinstance(data_type, T.TimestampType):
+        c = F.unix_micros(c)
     if is_floating(data_type):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
     return c.cast("string")

@@ -85,10 +85,6 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return joined.withColumn(name, pos.cast("bigint")).drop("__mid", "__pid", "__offset", "__first")
 
 
-def series_lengths(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__len"))
-
-
 def trailing_mean(df: DataFrame, keys: Sequence[str], position: str, value: str, window: str,
                   out: str = "moving_avg", block: int = BLOCK) -> DataFrame:
     """Mean of the last ``window`` values up to each position (NULL before the window fills).

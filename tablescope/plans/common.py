@@ -35,12 +35,3 @@ def numbered_top(df: DataFrame, order: Sequence[Column], k: int | None) -> DataF
         top = top.limit(k)
     w = Window.orderBy(*order)
     return top.withColumn("position", F.row_number().over(w).cast("int"))
-
-
-def share_of_total(value: Column) -> Column:
-    """100 * value / total of value over all rows of the (aggregated) frame."""
-    return F.lit(100.0) * F.try_divide(value.cast("double"), F.sum(value).over(Window.partitionBy()))
-
-
-def share_of_max(value: Column) -> Column:
-    return F.lit(100.0) * F.try_divide(value.cast("double"), F.max(value).over(Window.partitionBy()))

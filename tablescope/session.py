@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -52,6 +53,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablescope-"))
         root = sc.getCheckpointDir()

@@ -86,7 +86,7 @@ def test_row_cap_only_on_unbounded_selects():
     assert not database.looks_unbounded("SELECT * FROM t LIMIT 5")
     assert not database.looks_unbounded("select top 10 * from t")
     assert not database.looks_unbounded("SELECT COUNT(*) FROM t")
-    assert database.capped_query("SELECT a FROM t;", 100) == "SELECT * FROM (SELECT a FROM t) capped FETCH FIRST 100 ROWS ONLY"
+    assert database.capped_query("SELECT a FROM t;", 100) == "SELECT * FROM (SELECT a FROM t) capped LIMIT 100"
     assert database.capped_query("SELECT a FROM t", None) == "SELECT a FROM t"
 
 
@@ -149,3 +149,31 @@ def test_refresh_charts_equal_direct_reports(spark, data_root, table, builder, d
         a = oracle.normalise([tuple(r) for r in charts[name].collect()])
         b = oracle.normalise([tuple(r) for r in make(df).collect()])
         assert len(a) == len(b) and all(oracle.close(x, y, 1e-9) for x, y in zip(a, b)), name
+
+
+def test_upload_headers_must_agree(spark):
+    folder = tempfile.mkdtemp(prefix="headers-")
+    write(f"{folder}/a.csv", b"id,name\n1,x\n")
+    write(f"{folder}/b.csv", b"name,id\ny,2\n")
+    with pytest.raises(Exception, match="header"):
+        uploads.read_csv_text(spark, folder).collect()
+
+
+def test_upload_keeps_line_breaks_and_large_integers(spark):
+    folder = tempfile.mkdtemp(prefix="cells-")
+    write(f"{folder}/a.csv", b'id,note\n12345678901234567890,"two\nlines"\n7,x\n')
+    saved, _ = uploads.load_upload(spark, f"{folder}/a.csv", f"{folder}/out", multi_line=True)
+    assert sorted((int(r.id), r.note) for r in saved.collect()) == [(7, "x"), (12345678901234567890, "two\nlines")]
+
+
+def test_encoding_detection_reads_names_with_spaces(spark):
+    folder = tempfile.mkdtemp(prefix="names-")
+    write(f"{folder}/my file+1.csv", b"id\n1\n")
+    assert [r.id for r in encodings.read_csv_mixed_encodings(spark, folder).collect()] == ["1"]
+
+
+def test_database_reads_everything_unless_capped(spark):
+    assert database.capped_query("SELECT * FROM t;") == "SELECT * FROM t"
+    assert database.capped_query("SELECT * FROM t", 5) == "SELECT * FROM (SELECT * FROM t) capped LIMIT 5"
+    with pytest.raises(ValueError):
+        database.jdbc_scan(spark, "jdbc:none", "SELECT 1", row_cap=5, partition_column="id")
