@@ -163,18 +163,24 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
         for batch in batches:
             sets = [shingles(word_hashes(text), width) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                                "node": [_set_key(s) for s in sets],
-                                "parts": [_part_keys(s, percent) if len(s) else [] for s in sets]})
+                                "node": [_set_key(s) for s in sets]})
+
+    def cut(batches):
+        """Part keys of every set; a copy within the batch adds nothing."""
+        for batch in batches:
+            sets = {_set_key(s): s for s in (shingles(word_hashes(text), width) for text in batch["text"]) if len(s)}
+            yield pd.DataFrame({"node": list(sets), "parts": [_part_keys(s, percent) for s in sets.values()]})
 
     described = (documents.select(F.col("doc_id").cast("string"), "text")
-                 .mapInPandas(describe, "doc_id string, n_shingles long, node long, parts array<long>")
+                 .mapInPandas(describe, "doc_id string, n_shingles long, node long")
                  .withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint())
     classes = (described.where("n_shingles > 0").groupBy("node")
-               .agg(F.min("doc_id").alias("lowest"), F.first("parts").alias("parts"),
-                    F.first("n_shingles").alias("size")))
+               .agg(F.min("doc_id").alias("lowest"), F.first("n_shingles").alias("size")))
+    # The parts are many; made in a pass of their own, they are shuffled once and stored nowhere.
+    parts = documents.select("text").mapInPandas(cut, "node long, parts array<long>")
     # Consecutive classes of a shared part make a chain: no more links than rows, whatever the group's size.
     chain = F.lag("node").over(W.partitionBy("part").orderBy("node"))
-    near = connected_components(classes.select("node", F.explode("parts").alias("part"))
+    near = connected_components(parts.select("node", F.explode("parts").alias("part"))
                                 .select(F.col("node").alias("a"), chain.alias("b")).where("b is not null"))
     wanted = near.join(classes.select("node", "lowest", "size"), "node").checkpoint()
     links = _search(documents, wanted, width, percent, block_items)
