@@ -27,6 +27,9 @@ from tablescope.session import shared_root
 
 #: Above this many parts an agreeing part without shingles is never the only one two similar texts share.
 _MANY_PARTS = 32
+#: So many parts of a set get a key. Two similar sets agree on any one part with a chance above 0.36,
+#: so both missing each other in 64 parts has a chance below 1e-12 even right at the threshold.
+_KEYED_PARTS = 64
 _LEVELS = 4
 #: What probing a long list costs against merging it; the higher, the fewer lists count as long.
 _PROBE_WEIGHT = 0.5
@@ -47,7 +50,9 @@ def _part_keys(items: np.ndarray, percent: int) -> np.ndarray:
     items. Sizes fall into bands a factor 1 / t wide, and a set is cut once
     for its own band and once for the band below, so that both sets of a pair
     are cut alike. Where parts are few, an empty part would join unrelated
-    small sets; those sets are cut again with another hash instead.
+    small sets; those sets are cut again with another hash instead. Of more
+    than ``_KEYED_PARTS`` parts only the first so many get keys: hashes spread
+    the differences evenly, so similar sets agree on a third of any parts.
     """
     ratio = 100 / percent
     band = int(math.log(len(items)) / math.log(ratio) + 1e-9)
@@ -57,7 +62,7 @@ def _part_keys(items: np.ndarray, percent: int) -> np.ndarray:
         parts = largest * (100 - percent) // percent + 1
         if scheme < 0 or parts < 2:
             continue
-        names = np.arange(parts, dtype=np.uint64)
+        names = np.arange(min(parts, _KEYED_PARTS), dtype=np.uint64)
         for level in range(_LEVELS):
             if level not in cuts:
                 values = np.sort(mix(items + np.uint64(level))) if level else items
@@ -65,7 +70,10 @@ def _part_keys(items: np.ndarray, percent: int) -> np.ndarray:
                 np.cumsum(mix(values ^ np.uint64(0xD6E8FEB86659FD93)), out=sums[1:])
                 cuts[level] = values, sums
             values, sums = cuts[level]
-            bounds = np.append(np.searchsorted(values, names * np.uint64((1 << 64) // parts)), len(values))
+            edges = np.arange(len(names) + 1, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+            bounds = np.searchsorted(values, edges)
+            if len(names) == parts:
+                bounds[-1] = len(values)
             filled = bounds[1:] > bounds[:-1]
             name = (names + np.uint64((scheme * _LEVELS + level) << 32)) * np.uint64(0x9E3779B97F4A7C15)
             part = mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ name)
@@ -131,7 +139,7 @@ def _neighbourhood_links(batches, percent: int):
     held = None
 
     def search(rows: pd.DataFrame):
-        rows = rows.sort_values("side", kind="stable")
+        rows = rows.drop_duplicates(["side", "node"]).sort_values("side", kind="stable")
         sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["items"]]
         nodes = rows["node"].to_numpy()
         indexed = len(sets) if rows["low"].iat[0] == rows["high"].iat[0] else int((rows["side"] == 0).sum())
@@ -206,13 +214,13 @@ def _search(documents: DataFrame, wanted: DataFrame, width: int, percent: int, b
     def sets(batches):
         for batch in batches:
             found = [shingles(word_hashes(text), width) for text in batch["text"]]
-            batch = batch[["node", "root"]].assign(items=[s.tobytes() for s in found])
-            yield batch[[_set_key(s) == node for s, node in zip(found, batch["node"])]]
+            same = [_set_key(s) == node for s, node in zip(found, batch["node"])]
+            yield batch[["node", "root"]].assign(items=[s.tobytes() for s in found])[same].drop_duplicates("node")
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = (documents.select(F.col("doc_id").cast("long"), "text")
               .join(small, F.col("doc_id").eqNullSafe(F.col("_lowest"))).select("text", "node", "root")
-              .mapInPandas(sets, "node long, root long, items binary").dropDuplicates(["node"])
+              .mapInPandas(sets, "node long, root long, items binary")
               .join(total, "root").withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),

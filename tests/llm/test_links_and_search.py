@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tablescope.llm import chat_format, jaccard_join, top_k
@@ -68,6 +69,20 @@ def test_similar_documents(spark, data_root, source, width, percent):
     assert sorted(map(tuple, got), key=key) == sorted(components(documents.collect(), width, percent), key=key)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_long_sets_at_the_threshold_share_a_part(percent):
+    """Made-up hash sets whose similarity is barely enough, as equal sizes and as a subset."""
+    draw = np.random.default_rng(3)
+    for size in (700, 2000, 9000):
+        for _ in range(60):
+            items = draw.integers(0, 1 << 63, 2 * size).astype(np.uint64) * np.uint64(2)
+            swapped = size * (100 - percent) // (100 + percent)
+            for other in (items[swapped:size + swapped], items[:-(-size * percent // 100)]):
+                keys = [jaccard_join._part_keys(np.sort(s), percent) for s in (items[:size], other)]
+                assert len(np.intersect1d(*keys))
+                assert max(map(len, keys)) <= 128
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 180)] + [(500, 499), (499, 500), (7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
