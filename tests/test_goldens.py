@@ -94,13 +94,36 @@ def test_exact_quantiles_match_percentile_even_with_tiny_brackets(spark):
                                      F.when(F.col("id") % 3 == 0, F.lit(5.0)).otherwise(F.col("id") / 7).alias("y"))
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
     want = df.agg(*[F.percentile(c, probs).alias(c) for c in ["x", "y"]]).first()
-    for acc, cap in [(10_000, 1_000_000), (50, 10)]:
-        got = exact_quantiles(df, ["x", "y"], probs, accuracy=acc, max_collect=cap)
+    for size, cap in [(4096, 50_000), (64, 10)]:
+        got = exact_quantiles(df, ["x", "y"], probs, sketch_size=size, max_collect=cap)
         for c in ["x", "y"]:
             for p, w in zip(probs, want[c]):
                 assert got[c][p] == pytest.approx(w, rel=1e-12, abs=1e-12)
 
 
+def test_quantiles_collect_a_bounded_number_of_values(spark, monkeypatch):
+    from tablescope.operators import quantiles
+    collected = []
+    close_in = quantiles._close_in
+
+    def watched(df, searches, max_collect):
+        close_in(df, searches, max_collect)
+        collected.extend(s.size for s in searches if not s.missing())
+    monkeypatch.setattr(quantiles, "_close_in", watched)
+    df = spark.range(0, 400_000, 1, 20).select(F.rand(3).alias("x"))
+    got = exact_quantiles(df, ["x"], [0.5], sketch_size=256, max_collect=1000)
+    assert got["x"][0.5] == pytest.approx(df.agg(F.percentile("x", 0.5)).first()[0], rel=1e-12)
+    assert collected and max(collected) <= 1000
+
+
+def test_quantiles_of_few_or_no_values(spark):
+    df = spark.createDataFrame([(1.0, None, 7.0), (2.0, None, None), (float("nan"), None, None)],
+                               "a double, b double, c double")
+    got = exact_quantiles(df, ["a", "b", "c"], [0.25, 0.5])
+    assert got == {"a": {0.25: 1.25, 0.5: 1.5}, "b": {0.25: None, 0.5: None}, "c": {0.25: 7.0, 0.5: 7.0}}
+    assert exact_quantiles(df.limit(0), ["a"], [0.5]) == {"a": {0.5: None}}
+
+
 def test_moving_average_window_and_warm_up(spark):
     df = spark.createDataFrame([("s", i, float(i + 1)) for i in range(12)], "k string, t int, v double")
     rows = moving_average(df, ["k"], "t", "v").orderBy("position").collect()
