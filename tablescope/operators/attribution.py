@@ -32,8 +32,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def forest_leaves(spark: SparkSession, forest, path: str) -> list[list[dict]]:
-    """Leaves of every tree: value, and per path feature its conditions and cover share."""
+def forest_leaves(spark: SparkSession, forest, path: str, label_class: int = 1) -> list[list[dict]]:
+    """Leaves of every tree: value, and per path feature its conditions and cover share.
+
+    A regressor's leaf is worth its prediction, a classifier's the share of
+    class ``label_class`` in it, so attributions add up to that class's
+    predicted probability.
+    """
+    classifier = hasattr(forest, "numClasses")
+
+    def cover_of(node) -> float:
+        return float(sum(node["impurityStats"]) if classifier else node["impurityStats"][0])
+
     forest.write().overwrite().save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
     trees: dict[int, dict[int, object]] = {}
@@ -53,13 +63,14 @@ def forest_leaves(spark: SparkSession, forest, path: str) -> list[list[dict]]:
                     f = feats.setdefault(feat, {"conds": [], "b": 1.0})
                     f["conds"].append((thr, left))
                     f["b"] *= share
-                leaves.append({"value": float(node["prediction"]), "features": feats})
+                value = node["impurityStats"][label_class] / cover_of(node) if classifier else node["prediction"]
+                leaves.append({"value": float(value), "features": feats})
                 continue
-            cover = float(node["impurityStats"][0])
+            cover = cover_of(node)
             feat = int(node["split"]["featureIndex"])
             thr = float(node["split"]["leftCategoriesOrThreshold"][0])
             for child, left in ((node["leftChild"], True), (node["rightChild"], False)):
-                share = float(tree[child]["impurityStats"][0]) / cover if cover else 0.0
+                share = cover_of(tree[child]) / cover if cover else 0.0
                 stack.append((child, path + [(feat, thr, left, share)]))
         out.append(leaves)
     return out

@@ -49,13 +49,52 @@ def test_class_quota_table_matches_class_quotas(spark):
         assert got == ml.class_quotas(counts, share)
 
 
-def test_split_with_many_classes_keeps_the_driver_out(spark, small):
-    txn = spark.read.parquet(f"{small}/transactions.parquet")
-    key = ["txn_id", "amount", "hour", "day", "age", "balance", "is_anomaly"]
-    a = ml.split_rows(txn, "is_anomaly")
-    b = ml.split_rows(txn, "is_anomaly", driver_classes=1)
-    assert sorted(tuple(r) for r in a.select(*key, "split").collect()) == \
-        sorted(tuple(r) for r in b.select(*key, "split").collect())
+def test_split_of_many_classes_keeps_every_quota(spark):
+    df = spark.range(6000).select("id", F.when(F.col("id") < 3000, -1).otherwise(F.col("id") % 700).alias("label"))
+    counts = {r["label"]: r["count"] for r in df.groupBy("label").count().collect()}
+    got = {r["label"]: r["count"] for r in
+           ml.split_rows(df, "label", share=0.1).filter("split = 'test'").groupBy("label").count().collect()}
+    assert got == {k: v for k, v in ml.class_quotas(counts, 0.1).items() if v}
+
+
+def test_split_puts_only_the_rows_at_the_cut_in_order(spark, monkeypatch):
+    from tablescope.operators import timeseries
+    ordered, number = [], timeseries.with_positions
+
+    def watched(df, keys, order, name):
+        ordered.append(df.count() if name == "__pos" else 0)
+        return number(df, keys, order, name=name)
+    monkeypatch.setattr(timeseries, "with_positions", watched)
+    df = spark.range(50_000).select("id", (F.col("id") % 2).alias("label"))
+    assert ml.split_rows(df, "label").filter("split = 'test'").count() == math.ceil(ml.test_share(50_000) * 50_000)
+    assert sum(ordered) < 50
+
+
+def test_three_classes_train_and_attributions_add_up_to_the_probability(spark, tmp_path):
+    df = spark.range(600).select((F.col("id") % 30).cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("b"),
+                                 F.element_at(F.array(*map(F.lit, "xyz")), (F.col("id") % 30 / 10).cast("int") + 1).alias("kind"))
+    trained = ml.compare_models(df, "kind", "classification", str(tmp_path / "split"))
+    assert trained.failures == {}
+    assert {r["model"]: r["status"] for r in trained.metrics.collect()} == {
+        "random_forest": "ok", "logistic_regression": "ok", "gradient_boosting": "ok"}
+    assert all(r["accuracy"] > 0.9 for r in trained.metrics.collect() if r["model"] != "logistic_regression")
+    assert {r["model"] for r in ml.feature_importance(trained).collect()} == set(trained.models)
+    scenarios = spark.createDataFrame([(1, 5.0, 1.0), (2, 25.0, 1.0)], "n int, a double, b double")
+    assert {r["n"]: r["prediction"] for r in ml.score_scenarios(trained, scenarios, "n").collect()} == {1: "x", 2: "z"}
+    model = trained.models["random_forest"]
+    rows = spark.range(30).select(F.col("id").cast("double").alias("f0"), F.lit(3.0).alias("f1"))
+    pdf = model.transform(rows).select("f0", "f1", "probability").toPandas()
+    for k in range(3):
+        trees = attribution.forest_leaves(spark, model.stages[-1], str(tmp_path / f"forest{k}"), label_class=k)
+        phi = attribution.attributions(trees, pdf[["f0", "f1"]].to_numpy(), 2)
+        np.testing.assert_allclose(attribution.expected_value(trees) + phi.sum(axis=1),
+                                   [p[k] for p in pdf["probability"]], rtol=1e-6, atol=1e-9)
+
+
+def test_many_classes_do_not_break_training(spark, tmp_path):
+    df = spark.range(4500).select((F.col("id") % 1500).cast("double").alias("a"), (F.col("id") % 1500).alias("kind"))
+    trained = ml.compare_models(df, "kind", "classification", str(tmp_path / "split"), only=[])
+    assert len(trained.labels) == 1500 and trained.metrics.count() == 0
 
 
 def test_split_is_stratified_disjoint_complete_and_repeatable(spark, small):
