@@ -7,6 +7,7 @@ cleaning itself is a narrow, codegen-friendly map over the rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -224,6 +225,9 @@ def impute_mode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     """Fill NULLs of non-numeric columns with the most frequent value (ties: smallest)."""
     types = _types(df)
     cols = list(columns) if columns is not None else columns_of_role(df, "non_numeric")
+    if cols:  # Values are counted only where there is a gap to fill.
+        gaps = df.agg(*[F.count_if(col(c).isNull()) for c in cols]).first()
+        cols = [c for c, n in zip(cols, gaps) if n]
     modes = column_modes(df, cols)
     out = []
     for f in df.schema.fields:
@@ -274,31 +278,27 @@ def auto_clean(df: DataFrame) -> DataFrame:
     return cap_outliers_iqr(filled)
 
 
-def sample_rows(df: DataFrame, n: int, seed: int = 42, prefilter_above: int = 200_000) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """A repeatable sample of exactly ``n`` rows without replacement (all rows if fewer).
 
     Each row gets a pseudo-random key, a 64-bit hash of the seed and the row's
     values, and the ``n`` smallest keys win (ties broken by the values, so the
-    same input gives the same rows on any cluster layout). For small ``n`` the
-    top-n runs per task before one merge; for large ``n`` rows are first
-    pre-filtered by a key threshold chosen for about 1.2 n rows, and only if
-    that keeps enough rows.
+    same input gives the same rows on any cluster layout). Only rows below a key
+    that slightly more than ``n`` rows should reach are put in order.
     """
     cols = [col(c) for c in df.columns]
-    keyed = df.withColumn("__key", F.xxhash64(F.lit(seed), *cols))
-    order = [F.col("__key")] + [c.asc_nulls_first() for c in cols]
-    if n <= prefilter_above:
-        return keyed.orderBy(*order).limit(n).drop("__key")
     total = df.count()
     if total <= n:
         return df
-    # Keys are uniform over the signed 64-bit range.
-    share = min(1.0, 1.2 * n / total)
-    threshold = int(-2 ** 63 + share * (2 ** 64 - 1))
-    pre = keyed.filter(F.col("__key") <= F.lit(threshold))
-    if pre.count() < n:
-        pre = keyed
-    return pre.orderBy(*order).limit(n).drop("__key")
+    keyed = df.withColumn("__key", F.xxhash64(F.lit(seed), *cols))
+    share = (n + 6 * math.sqrt(n) + 10) / total
+    while True:
+        # Keys are uniform over the signed 64-bit range.
+        low = keyed.filter(F.col("__key") <= F.lit(min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)))
+        if share >= 1 or low.count() >= n:
+            break
+        share *= 2
+    return low.orderBy(F.col("__key"), *[c.asc_nulls_first() for c in cols]).limit(n).drop("__key")
 
 
 def _plain_text(name: str, data_type) -> Column:

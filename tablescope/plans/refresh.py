@@ -2,8 +2,8 @@
 
 Each refresh writes all chart tables into a new version folder
 ``<out_dir>/version=<id>/<chart>``. Only when every table is written does it
-publish the version in ``<out_dir>/_current``, so readers switch from the
-previous refresh to the new one as a whole and never see a mix. Earlier
+add the version to ``<out_dir>/_published``, whose latest entry counts, so readers
+switch from the previous refresh to the new one as a whole, with no gap between. Earlier
 version folders are left in place for the owner's retention policy.
 """
 
@@ -23,7 +23,7 @@ from tablescope.session import shared_root
 def publish_refresh(spark: SparkSession, charts: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write every chart, publish the version, return (chart, rows) of the written tables."""
     out_dir = out_dir.rstrip("/")
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     base = f"{out_dir}/version={version}"
     counts = []
     for name, df in charts.items():
@@ -31,14 +31,14 @@ def publish_refresh(spark: SparkSession, charts: Mapping[str, DataFrame], out_di
         df.write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     (spark.createDataFrame([(version,)], "value string").coalesce(1)
-     .write.mode("overwrite").text(f"{out_dir}/_current"))
+     .write.mode("append").text(f"{out_dir}/_published"))
     return spark.createDataFrame(counts, "chart string, rows bigint")
 
 
 def current_refresh(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The chart tables of the published refresh, by chart name."""
     out_dir = out_dir.rstrip("/")
-    version = spark.read.text(f"{out_dir}/_current").first()["value"]
+    version = spark.read.text(f"{out_dir}/_published").agg(F.max("value")).first()[0]
     base = f"{out_dir}/version={version}"
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

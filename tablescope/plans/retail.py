@@ -171,6 +171,20 @@ def retail_country_mix(lines: DataFrame, k: int = 4, other: str = "Other",
                        (F.lit(100.0) * F.try_divide(F.col("revenue"), total)).alias("pct"))
 
 
+def country_against_rest(lines: DataFrame, country: str, rest: str = "Rest", cube: DataFrame | None = None) -> DataFrame:
+    """Revenue and share of a chosen country and of all others together, always two rows."""
+    chosen = F.sum(F.when(F.col("country") == country, F.col("revenue")))
+    total = F.coalesce(F.sum("revenue"), F.lit(0.0))
+    sums = country_revenue(lines, cube).agg(F.coalesce(chosen, F.lit(0.0)).alias("chosen"), total.alias("total"))
+
+    def part(position: int, name: str, revenue: Column) -> Column:
+        return F.struct(F.lit(position).alias("position"), F.lit(name).alias("name"), revenue.alias("revenue"))
+
+    parts = F.array(part(1, country, F.col("chosen")), part(2, rest, F.col("total") - F.col("chosen")))
+    return sums.select("total", F.inline(parts)).select(
+        "position", "name", "revenue", (F.lit(100.0) * F.try_divide("revenue", "total")).alias("pct"))
+
+
 def retail_peak_trough(lines: DataFrame, k: int = 3, cube: DataFrame | None = None) -> DataFrame:
     """Best k and worst k months by revenue; troughs need at least k months."""
     monthly = monthly_totals(lines, cube).select("month", "revenue")

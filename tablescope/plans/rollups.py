@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col
 from tablescope.plans.common import numbered_top
+from tablescope.session import shared_root
 
 METRICS = ("count", "sum", "mean")
 
@@ -27,28 +28,42 @@ def _metric(metric: str, value: str | None) -> Column:
     raise ValueError(f"metric must be one of {METRICS}")
 
 
+def _leaders(totals: DataFrame, n: int, out: str) -> DataFrame:
+    """Rows of ``totals`` at or above the n-th best ``out``, so ties at the cut survive."""
+    cut = totals.filter(F.col(out).isNotNull()).orderBy(F.col(out).desc()).limit(n).agg(F.min(out)).scalar()
+    return totals.filter(F.col(out) >= cut)
+
+
 def top_n_by_metric(df: DataFrame, category: str, n: int = 10, metric: str = "count", value: str | None = None,
                     out: str = "value") -> DataFrame:
     """Categories ranked by a metric; rank = 1 + categories strictly above; keeps rank <= n.
 
     The n-th best value is found with a bounded top-n, and every category at
-    or above it is kept, so ties at the cut survive. Only those rows are then
-    ranked, so no window ever sees all categories.
+    or above it is kept. Only those rows are then ranked, so no window ever
+    sees all categories.
     """
     totals = df.groupBy(col(category).alias(category)).agg(_metric(metric, value).alias(out))
-    cut = totals.filter(F.col(out).isNotNull()).orderBy(F.col(out).desc()).limit(n).agg(F.min(out)).scalar()
-    kept = totals.filter(F.col(out) >= cut)
+    if metric != "count":  # Added up again in another order, a sum could miss its own cut.
+        shared_root(df.sparkSession)
+        totals = totals.checkpoint()
     rank = F.rank().over(Window.orderBy(F.col(out).desc()))
-    return kept.select(category, out, rank.cast("int").alias("rank"))
+    return _leaders(totals, n, out).select(category, out, rank.cast("int").alias("rank"))
 
 
 def stacked_breakdown(df: DataFrame, category: str, series: Column, series_name: str, n: int = 5,
                       metric: str = "sum", value: str | None = None, out: str = "value") -> DataFrame:
-    """A metric per (category, series) for the top n categories (ties at the cut kept)."""
-    top = top_n_by_metric(df, category, n, metric, value, "__total").select(category)
-    kept = df.join(top, category, "left_semi")
-    return kept.groupBy(col(category).alias(category), series.alias(series_name)).agg(
-        _metric(metric, value).alias(out))
+    """A metric per (category, series) for the top n categories (ties at the cut kept).
+
+    The table is read once; categories are ranked on the stored small result.
+    """
+    shared_root(df.sparkSession)
+    counted = F.count(F.lit(1)) if value is None else F.count(col(value))
+    added = F.lit(None) if value is None else F.sum(col(value))
+    cells = df.groupBy(col(category).alias(category), series.alias(series_name)).agg(
+        _metric(metric, value).alias(out), added.alias("__sum"), counted.alias("__n")).checkpoint()
+    total = {"count": F.sum("__n"), "sum": F.sum("__sum"), "mean": F.try_divide(F.sum("__sum"), F.sum("__n"))}[metric]
+    totals = cells.groupBy(category).agg(total.alias("__total")).checkpoint()
+    return cells.join(_leaders(totals, n, "__total"), category, "left_semi").select(category, series_name, out)
 
 
 def category_share(df: DataFrame, category: str, value: str, out: str = "value") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablescope.operators import clean, quality, stats
 from tablescope.operators.quantiles import exact_quantiles
 from tablescope.operators.timeseries import daily_grid, moving_average
-from tablescope.plans.rollups import top_n_by_metric
+from tablescope.plans.rollups import stacked_breakdown, top_n_by_metric
 from tablescope.plans import retail
 
 
@@ -147,6 +147,25 @@ def test_top_n_keeps_ties(spark):
     assert rows == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_stacked_breakdown_ranks_categories_by_their_whole_total(spark):
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 5.0), ("b", 1, 9.0), ("c", 1, 2.0), ("c", 2, 8.0), (None, 1, 99.0)],
+                               "c string, y int, v double")
+    got = stacked_breakdown(df.filter("c is not null"), "c", F.col("y"), "year", n=1, value="v")
+    assert sorted(map(tuple, got.collect())) == [("a", 1, 5.0), ("a", 2, 5.0), ("c", 1, 2.0), ("c", 2, 8.0)]
+    means = stacked_breakdown(df, "c", F.col("y"), "year", n=2, metric="mean", value="v")
+    assert sorted(map(tuple, means.collect())) == [("b", 1, 9.0)]
+
+
+def test_chosen_country_against_the_rest(spark):
+    import datetime as dt
+    day = dt.datetime(2024, 1, 5)
+    df = spark.createDataFrame([(day, "France", 3, 1.0), (day, "Spain", 1, 4.0), (day, "Italy", 5, 1.0)],
+                               "invoice_ts timestamp, country string, quantity int, price double")
+    assert [tuple(r) for r in retail.country_against_rest(df, "France").orderBy("position").collect()] == [
+        (1, "France", 3.0, 25.0), (2, "Rest", 9.0, 75.0)]
+    assert retail.country_against_rest(df, "Peru").orderBy("position").first()["revenue"] == 0.0
+
+
 def test_growth_rounds_half_up(spark):
     import datetime as dt
     df = spark.createDataFrame([(dt.datetime(2024, 1, 5), 800, 1.0), (dt.datetime(2024, 2, 5), 700, 1.0)],
@@ -159,7 +178,7 @@ def test_sample_rows_is_exact_repeatable_and_a_sub_multiset(spark):
     a = sorted(r["v"] for r in clean.sample_rows(df, 500).collect())
     b = sorted(r["v"] for r in clean.sample_rows(df.repartition(7), 500).collect())
     assert a == b and len(a) == 500
-    big = sorted(r["v"] for r in clean.sample_rows(df, 2000, prefilter_above=100).collect())
+    big = sorted(r["v"] for r in clean.sample_rows(df, 2000).collect())
     assert len(big) == 2000
     assert len(clean.sample_rows(df, 5000).collect()) == 3000
 

@@ -177,3 +177,28 @@ def test_database_reads_everything_unless_capped(spark):
     assert database.capped_query("SELECT * FROM t", 5) == "SELECT * FROM (SELECT * FROM t) capped LIMIT 5"
     with pytest.raises(ValueError):
         database.jdbc_scan(spark, "jdbc:none", "SELECT 1", row_cap=5, partition_column="id")
+
+
+def test_workbook_dates_come_out_as_dates():
+    import io
+    import zipfile
+    from tablescope.sources.workbooks import first_sheet_rows
+
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    # A workbook made up for this test: plain, date and custom date-and-time formats.
+    parts = {
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}"><sheets><sheet name="a" r:id="r1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                      '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm"/>'
+                         '<numFmt numFmtId="165" formatCode="[Red]0.00&quot; days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+                         '<xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="1"><c r="A1"><v>45352</v></c>'
+                                    '<c r="B1" s="1"><v>45352</v></c><c r="C1" s="2"><v>45352.5</v></c>'
+                                    '<c r="D1" s="3"><v>45352</v></c><c r="E1" s="1"><v>1</v></c></row></sheetData></worksheet>'}
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    assert first_sheet_rows(data.getvalue()) == [["45352", "2024-03-01", "2024-03-01 12:00:00", "45352", "1900-01-01"]]
