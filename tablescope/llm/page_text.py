@@ -29,15 +29,44 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 #: Elements whose start ends an open element of the listed kinds within the nearest of the listed parents.
 IMPLIED_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
                 "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
-#: Elements without text for readers; what they hold is skipped up to their end tag.
-SILENT = "script|style|noscript|template|title|textarea|select|svg|iframe|object|button"
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+#: Elements without text for readers whose content HTML reads as raw text, up to their end tag or the page's end.
+RAW = "script|style|noscript|title|textarea|iframe"
+#: Other elements without text for readers.
+SILENT = frozenset(["template", "select", "svg", "object", "button"])
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|(<({RAW})(?=[\s/>])[^>]*+>).*?(</\2(?=[\s/>])[^>]*+>|\Z)"
                     r"""|<(/?)([a-z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+)>|<[!?/a-z][^>]*+(?:>|\Z)""",
                     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _MARK = re.compile(MARK + r"""=["']?([01])""")
 
 
+def visible_tags(source: str) -> list[tuple[int, int, str, str, str]]:
+    """Start, end, ``/`` of an end tag, lower-case name and attributes of the tags between which readers see text.
+
+    Comments and silent elements are entries without a name that span all they
+    hold. A silent element that is never closed hides nothing but its tag.
+    """
+    tags, opened, count, at = [], [], Counter(), 0
+    while token := _TOKEN.search(source, at):
+        start, at = token.span()
+        if token[1] and count["svg"] and (token[1].endswith("/>") or not token[3]):
+            at = token.end(1)  # inside svg these elements may close themselves, and end with it
+        slash, tag, attributes = token[4] or "", (token[5] or "").lower(), token[6] or ""
+        if tag in SILENT:
+            if slash and count[tag]:
+                name = None
+                while name != tag:  # elements left open inside end too
+                    name, first, start = opened.pop()
+                    count[name] -= 1
+                del tags[first:]
+            elif not slash and not (tag == "svg" and attributes.endswith("/")):
+                opened.append((tag, len(tags), start))
+                count[tag] += 1
+            tag = ""
+        tags.append((start, at, slash, tag, attributes))
+    return tags
+
+
 class Page:
     """The block elements of one page, in page order, and its runs of text."""
 
@@ -59,26 +88,22 @@ class Page:
             pieces.clear()
             links = 0
 
-        for token in _TOKEN.finditer(source):
-            if token.start() > at:
-                text = source[at:token.start()]
+        for start, end, slash, tag, attributes in visible_tags(source):
+            if start > at:
+                text = source[at:start]
                 text = html.unescape(text) if "&" in text else text
                 pieces.append(text)
                 links += len(text) * in_link
-            at = token.end()
-            tag = token[3]
-            if tag is None:
-                continue
-            tag = tag.lower()
+            at = end
             if tag == "a":
-                in_link = not token[2]
+                in_link = not slash
             elif tag == "br":
                 pieces.append(" ")
             elif tag not in BLOCKS:
                 continue
             else:
                 end_run()
-                node = self._close(node, {tag}, set()) if token[2] else self._open(node, tag, token[4])
+                node = self._close(node, {tag}, set()) if slash else self._open(node, tag, attributes)
                 in_link = False
         if at < len(source):
             pieces.append(html.unescape(source[at:]))
