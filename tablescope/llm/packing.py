@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -26,17 +28,32 @@ from tablescope.session import shared_root
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Splitting a white-space run of about a million characters overflows tiktoken's stack.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 _encoders: dict[int, object] = {}
 
 
-def _encoder(vocabulary: bytes):
-    """The byte-pair encoder of a rank file's contents, built once per Python worker."""
+def _encoder(ranks: bytes, tokenizer: bytes):
+    """The function from a text to its token ids by the contents of a rank file and its tokenizer file.
+
+    Strings of special tokens get the special ids. Built once per Python worker.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
-    key = zlib.crc32(vocabulary)
+    key = zlib.crc32(tokenizer, zlib.crc32(ranks))
     if key not in _encoders:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        _encoders[key] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        special = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+        merged = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merged, special_tokens=special)
+        whole = Tokenizer.from_buffer(tokenizer)
+
+        def encode(text: str) -> list[int]:
+            if len(text) >= 100_000 and LONG_SPACE.search(text):
+                return whole.encode(text, add_special_tokens=False).ids
+            return fast.encode(text, allowed_special="all")
+
+        _encoders[key] = encode
     return _encoders[key]
 
 
@@ -46,12 +63,14 @@ def tokenise(documents: DataFrame, vocabulary_path: str, capacity: int = 2048, e
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids before
     it), ``length`` and ``ids_crc32``. Only documents above the capacity are
     cut; all their pieces are full but the first. Null text counts as empty.
+    The tokenizer file of the same name, ending in ``.json``, lies beside the
+    rank file ``vocabulary_path``.
     """
-    with open(vocabulary_path, "rb") as file:
-        vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
+    with open(vocabulary_path, "rb") as ranks, open(os.path.splitext(vocabulary_path)[0] + ".json", "rb") as tokenizer:
+        vocabulary = documents.sparkSession.sparkContext.broadcast((ranks.read(), tokenizer.read()))
 
     def cut(batches):
-        encode = _encoder(vocabulary.value).encode_ordinary
+        encode = _encoder(*vocabulary.value)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):

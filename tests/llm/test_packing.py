@@ -11,8 +11,9 @@ import pytest
 from tablescope.llm import packing
 from tablescope.sources.tables import read_table
 
-#: Made-up texts: null, empty, a special token's string, odd spaces, one long text.
-ODD_TEXTS = [None, "", "<|endoftext|>", " \n\n\t x  y", "don't 𝒳é 123,456", "word and more " * 3000]
+#: Made-up texts: null, empty, a special token's string alone and within text, odd spaces, long texts.
+ODD_TEXTS = [None, "", "<|endoftext|>", " \n\n\t x  y", "don't 𝒳é 123,456", "word and more " * 3000,
+             "one  <|endoftext|>  two<|endoftext|><|endoftext|>\n", "<|endoftext|> a" + " " * 1_100_000 + "b"]
 
 
 @pytest.fixture(scope="module", params=["table", "made_up", "empty"])
@@ -27,7 +28,6 @@ def test_pieces_and_sequences(documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = Counter()
     for row in documents.collect():
         ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0]
