@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.llm.quality_rules import SPACES
 from tablescope.llm.small_side import broadcast_if_small
 from tablescope.session import shared_root
 
@@ -36,11 +37,12 @@ def _with_identity(documents: DataFrame) -> DataFrame:
                                   "text_key": F.xxhash64("text")})
 
 
-def _mark_runs(batches, min_documents: int, keep_first: bool):
+def _mark_runs(batches, min_documents: int, keep_first: bool, passages: bool):
     """Stream lines sorted by key and document; yield the lines to drop.
 
-    Lines of a run that may go on in another partition come out unsettled,
-    at least ``min_documents`` documents of them where it has that many.
+    Lines of a run that may go on in another partition come out unsettled, as
+    many documents of them as it takes to drop the key, where it has that many.
+    With ``passages``, two documents are enough for keys with an odd ``key2``.
     """
 
     def dropped(rows: pd.DataFrame, keys: np.ndarray) -> np.ndarray:
@@ -49,7 +51,8 @@ def _mark_runs(batches, min_documents: int, keep_first: bool):
         documents = rows[_DOCUMENT].to_numpy()
         new_document = new_run | np.r_[True, (documents[1:] != documents[:-1]).any(axis=1)]
         run = np.cumsum(new_run) - 1
-        return (np.bincount(run, weights=new_document)[run] >= min_documents) & ~(new_run & keep_first)
+        enough = np.where(keys[:, 1] & 1, 2, min_documents) if passages else min_documents
+        return (np.bincount(run, weights=new_document)[run] >= enough) & ~(new_run & keep_first)
 
     key, state, held = None, "edge", None  # the open run: at the partition's start, not yet frequent, or frequent
     for batch in batches:
@@ -76,29 +79,35 @@ def _mark_runs(batches, min_documents: int, keep_first: bool):
 
 
 def repeated_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False,
-                   min_chars: int = 1) -> DataFrame:
+                   min_chars: int = 1, passage_words: int | None = None) -> DataFrame:
     """Lines to drop: those whose key is found in at least ``min_documents`` documents.
 
     A key is the line without white space at its ends and with A-Z
     lower-cased; keys shorter than ``min_chars`` never count. With
     ``keep_first`` a key's first occurrence, in order of document id and
-    position, stays. Rows that repeat both id and text are one document.
+    position, stays. Lines of ``passage_words`` words or more, if given, are
+    dropped from two documents on. Rows that repeat both id and text are one
+    document.
     Returns ``id`` (the smallest long for a null id), ``text_key``, ``line``.
     """
+    key2, enough = F.xxhash64(F.lit(1), "value"), F.lit(min_documents)
+    if passage_words is not None:  # the last bit tells passages from other lines
+        is_passage = F.regexp_count("value", F.lit(SPACES + "+")) >= passage_words - 1
+        key2 = key2.bitwiseAND(F.lit(-2)).bitwiseOR(is_passage.cast("long"))
+        enough = F.when(F.col("key2").bitwiseAND(F.lit(1)) == 1, 2).otherwise(min_documents)
     lines = (_with_identity(documents).select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "value"))
              .withColumn("value", _line_key(F.col("value"))).where(F.length("value") >= min_chars)
-             .select(F.xxhash64("value").alias("key"), F.xxhash64(F.lit(1), "value").alias("key2"), *_DOCUMENT,
-                     "line"))
+             .select(F.xxhash64("value").alias("key"), key2.alias("key2"), *_DOCUMENT, "line"))
     order = [*_KEY, *_DOCUMENT, "line"]
     shared_root(documents.sparkSession)
     lines = lines.checkpoint()  # the range partitioning reads its input twice
     marked = (lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        lambda batches: _mark_runs(batches, min_documents, keep_first),
+        lambda batches: _mark_runs(batches, min_documents, keep_first, passage_words is not None),
         "key long, key2 long, id long, text_key long, line int, settled boolean").distinct().checkpoint())
     edges = marked.where("not settled")
     first = F.struct(*_DOCUMENT, "line")
     counted = (edges.groupBy(*_KEY, *_DOCUMENT).agg(F.min("line").alias("line"))
-               .groupBy(*_KEY).agg(F.count("*").alias("n"), F.min(first).alias("first")).where(F.col("n") >= min_documents))
+               .groupBy(*_KEY).agg(F.count("*").alias("n"), F.min(first).alias("first")).where(F.col("n") >= enough))
     # At most two keys per partition are open, so this side is small at any size of the corpus.
     late = edges.join(F.broadcast(counted), _KEY)
     late = late.where(first != F.col("first")) if keep_first else late
@@ -122,7 +131,7 @@ def keep_bitmaps(dropped: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False,
-                        min_chars: int = 1) -> DataFrame:
+                        min_chars: int = 1, passage_words: int | None = None) -> DataFrame:
     """Documents without their repeated lines (see ``repeated_lines``), with ``n_lines`` and ``n_dropped``.
 
     ``n_lines`` counts the lines before dropping. Null text counts as one
@@ -141,7 +150,7 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, keep_firs
         return pd.Series([kept(*row) for row in zip(text, bitmap)], dtype=object)
 
     documents = documents.withColumn("text", F.coalesce("text", F.lit("")))
-    bitmaps = keep_bitmaps(repeated_lines(documents, min_documents, keep_first, min_chars)).checkpoint()
+    bitmaps = keep_bitmaps(repeated_lines(documents, min_documents, keep_first, min_chars, passage_words)).checkpoint()
     small = broadcast_if_small(bitmaps, F.length("bitmap") + 64).select(
         F.struct(*_DOCUMENT).alias("_document"), F.col("n_dropped").alias("_n"), F.col("bitmap").alias("_bitmap"))
     identity = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
