@@ -8,15 +8,20 @@ them is rejected. Everything is one projection of Spark SQL functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]"
-#: Phrases that mark a line as a licence, copyright or site notice.
+#: Phrases that mark a line as a licence, copyright or site notice if it starts with them or holds little else.
 NOTICE_PHRASES = (
-    "all rights reserved", "licensed under", "is licensed", "copyright (c)", "cookie policy", "privacy policy",
+    "all rights reserved", "licensed under", "copyright (c)", "cookie policy", "privacy policy",
     "terms of use", "terms of service", "subscribe to our", "sign up for our", "enable javascript",
 )
+#: The start of a notice: one of the phrases, or what the licence is for.
+NOTICE_START = (r"(?i)^[^\p{L}\p{N}]*+(?:" + "|".join(re.escape(phrase) for phrase in NOTICE_PHRASES)
+                + r"|(?:this|these|all) (?:\S+ ){1,3}(?:is|are) licensed under)")
 #: A mark that is neither a letter, digit or space nor ordinary punctuation of prose.
 ODD_MARK = r"[^\p{L}\p{M}\p{N}\s.,;:?'\"()\-‘-”–—«»¿¡…]"
 
@@ -54,12 +59,15 @@ def _repeated_window_words(words: Column, width: int) -> Column:
     return F.when(F.size(words) > width, _let(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)).otherwise(0)
 
 
-def line_passes(line: Column, max_odd_marks: float = 0.5, max_bars: int = 3) -> Column:
-    """Whether one line reads like text: no notice phrase, no row of bars, at most ``max_odd_marks`` odd marks a word."""
-    notice = F.lit(False)
-    lowered = F.lower(F.substring(line, 1, 400))
-    for phrase in NOTICE_PHRASES:
-        notice = notice | (F.length(line) <= 400) & lowered.contains(phrase)
+def line_passes(line: Column, max_odd_marks: float = 0.5, max_bars: int = 3, max_notice: float = 0.4) -> Column:
+    """Whether one line reads like text: no notice, no row of bars, at most ``max_odd_marks`` odd marks a word.
+
+    A notice starts with a notice phrase, or such phrases make up ``max_notice`` of its characters or more.
+    """
+    lowered = F.lower(line)
+    in_phrases = sum((F.when(lowered.contains(phrase), len(phrase)).otherwise(0) for phrase in NOTICE_PHRASES), F.lit(0))
+    longest = int(sum(map(len, NOTICE_PHRASES)) / max_notice)  # no longer line can hold that share
+    notice = line.rlike(NOTICE_START) | (F.length(line) <= longest) & (in_phrases >= max_notice * F.length(line))
     bars = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
     gaps = F.length(line) - F.length(F.replace(F.trim(line), F.lit(" "), F.lit("")))
     return ~notice & (bars < max_bars) & (F.regexp_count(line, F.lit(ODD_MARK)) <= max_odd_marks * (gaps + 1))

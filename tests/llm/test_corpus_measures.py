@@ -60,6 +60,16 @@ def test_quality_rules_keep_prose_and_reject_junk(spark, data_root):
     assert share[1] > 0.98 and share[0] < 0.1
 
 
+def test_notices_go_and_prose_that_mentions_them_stays(spark):
+    notices = ["All rights reserved.", "© 2020 Some Site. All rights reserved.", "  Licensed under CC BY-NC 4.0.",
+               "This work is licensed under the GNU General Public License, version 3.",
+               "Read our terms of use and privacy policy.", "Terms of service: " + "you agree to every word of this " * 30]
+    prose = ["She is licensed to practise medicine in two states.", "An ordinary line.",
+             "The committee asked why the privacy policy had been changed without telling anyone who used the library."]
+    lines = spark.createDataFrame([(line,) for line in notices + prose], "line string")
+    assert [r.line for r in lines.where(quality_rules.line_passes(F.col("line"))).collect()] == prose
+
+
 def lines_left(rows, min_documents, keep_first):
     line_key = lambda s: "".join(c.lower() if "A" <= c <= "Z" else c for c in s.strip(" \t\n\x0b\x0c\r"))
     ids = lambda r: (-(1 << 63) if r.doc_id is None else r.doc_id, r.text or "")
