@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import (jaccard_join, line_dedup, mixing, packing, page_text, quality_model, quality_rules, top_k,
-                            toxicity)
+from tablescope.llm import (benchmark_overlap, jaccard_join, line_dedup, mixing, packing, page_text, quality_model,
+                            quality_rules, top_k, toxicity)
 from tablescope.llm.labelled import held_out, labelled_sample
 from tablescope.sources.tables import read_table
 
@@ -74,3 +74,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.quantise(F.col("embedding")).alias("vector"))
     return top_k.exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of ten words or more shared with benchmark items, and those items."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = benchmark_overlap.find_overlaps(documents, read_table(spark, data_dir, "benchmark"), width=10)
+    return found.select("doc_id", "overlap.n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("overlap.items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("overlap.n_hit") > 0).alias("contaminated"))
