@@ -10,7 +10,7 @@ import pytest
 from tablescope.plans import retail as retail_plans
 from tablescope.plans import rides as ride_plans
 from tablescope.plans import transactions as txn_plans
-from tablescope.sources import database, datasets, encodings, uploads, workbooks
+from tablescope.sources import database, datasets, encodings, headers, uploads, workbooks
 
 
 def write(path, data: bytes):
@@ -151,12 +151,49 @@ def test_refresh_charts_equal_direct_reports(spark, data_root, table, builder, d
         assert len(a) == len(b) and all(oracle.close(x, y, 1e-9) for x, y in zip(a, b)), name
 
 
-def test_upload_headers_must_agree(spark):
+def test_upload_columns_are_matched_by_name(spark):
     folder = tempfile.mkdtemp(prefix="headers-")
-    write(f"{folder}/a.csv", b"id,name\n1,x\n")
-    write(f"{folder}/b.csv", b"name,id\ny,2\n")
-    with pytest.raises(Exception, match="header"):
-        uploads.read_csv_text(spark, folder).collect()
+    # Made-up exports: an index column without a name, repeated headings, other orders, a column only one file has.
+    write(f"{folder}/a.csv", b",id,note,note\n0,1,x,y\n")
+    write(f"{folder}/b[1].csv", b",note,Note,id\n1,a,b,2\n")
+    write(f"{folder}/c {{d}}*?.csv", b"id,late\n3,z\n")
+    write(f"{folder}/empty.csv", b"")
+    df = uploads.read_csv_text(spark, folder)
+    assert df.columns == ["Unnamed: 0", "id", "note", "note.1", "late"]
+    assert sorted((tuple(r) for r in df.collect()), key=str) == sorted(
+        [("0", "1", "x", "y", None), ("1", "2", "a", "b", None), (None, "3", None, None, "z")], key=str)
+    one = uploads.read_csv_text(spark, headers.literal_path(f"{folder}/b[1].csv"))
+    assert one.columns == ["Unnamed: 0", "note", "Note.1", "id"]
+    with pytest.raises(Exception, match="MALFORMED"):
+        write(f"{folder}/short.csv", b"id,late\n3\n")
+        uploads.read_csv_text(spark, f"{folder}/short.csv").collect()
+
+
+def test_names_of_odd_headers():
+    assert headers.column_names(["a", None, "a", "a.1", " ", "A"]) == ["a", "Unnamed: 1", "a.2", "a.1", "Unnamed: 4", "A.3"]
+    assert headers.column_names(["\ufeffid"]) == ["id"]
+
+
+def test_encodings_with_brackets_and_other_column_orders(spark):
+    folder = tempfile.mkdtemp(prefix="orders-")
+    write(f"{folder}/report[1].csv", "id,name\n1,Zoë\n".encode("latin-1"))
+    write(f"{folder}/report[2].csv", "name,id\nÉva,2\n".encode("latin-1"))
+    write(f"{folder}/report{{3}}.csv", "name,id\nÑu,3\n".encode())
+    assert sorted(tuple(r) for r in encodings.read_csv_mixed_encodings(spark, folder).select("id", "name").collect()) == [
+        ("1", "Zoë"), ("2", "Éva"), ("3", "Ñu")]
+
+
+def test_workbooks_keep_repeated_columns_and_stream_large_sheets(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="repeated-")
+
+    def row(number, *cells):
+        return f'<row r="{number}">' + "".join(f'<c t="inlineStr"><is><t>{c}</t></is></c>' for c in cells) + "</row>"
+    write(f"{folder}/a.xlsx", _xlsx([row(1, "note", "note", "id") + row(2, "x", "y", 1)]))
+    write(f"{folder}/b [2].xlsx", _xlsx([row(1, "id", "", "note") + "".join(row(i, i, "", "n", "beyond") for i in range(3, 12_000))]))
+    df = workbooks.read_workbooks(spark, folder)
+    assert df.columns == ["note", "note.1", "id", "Unnamed: 1"]
+    assert [tuple(r) for r in df.where("`note.1` = 'y'").collect()] == [("x", "y", "1", None)]
+    assert df.where("note = 'n'").count() == 11_997 and df.count() == 11_999  # row 2 is missing, so it is empty
 
 
 def test_upload_keeps_line_breaks_and_large_integers(spark):
@@ -201,4 +238,4 @@ def test_workbook_dates_come_out_as_dates():
     with zipfile.ZipFile(data, "w") as z:
         for name, text in parts.items():
             z.writestr(name, text)
-    assert first_sheet_rows(data.getvalue()) == [["45352", "2024-03-01", "2024-03-01 12:00:00", "45352", "1900-01-01"]]
+    assert list(first_sheet_rows(data.getvalue())) == [["45352", "2024-03-01", "2024-03-01 12:00:00", "45352", "1900-01-01"]]
