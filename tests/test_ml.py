@@ -85,7 +85,7 @@ def test_three_classes_train_and_attributions_add_up_to_the_probability(spark, t
     rows = spark.range(30).select(F.col("id").cast("double").alias("f0"), F.lit(3.0).alias("f1"))
     pdf = model.transform(rows).select("f0", "f1", "probability").toPandas()
     for k in range(3):
-        trees = attribution.forest_leaves(spark, model.stages[-1], str(tmp_path / f"forest{k}"), label_class=k)
+        trees = attribution.forest_trees(spark, model.stages[-1], str(tmp_path / f"forest{k}"), label_class=k)
         phi = attribution.attributions(trees, pdf[["f0", "f1"]].to_numpy(), 2)
         np.testing.assert_allclose(attribution.expected_value(trees) + phi.sum(axis=1),
                                    [p[k] for p in pdf["probability"]], rtol=1e-6, atol=1e-9)
@@ -165,7 +165,7 @@ def test_regressor_metrics_and_importances(spark, regressors):
 
 def test_attributions_add_up_to_the_forest_prediction(spark, regressors, tmp_path):
     forest = regressors.models["random_forest"].stages[-1]
-    trees = attribution.forest_leaves(spark, forest, str(tmp_path / "forest"))
+    trees = attribution.forest_trees(spark, forest, str(tmp_path / "forest"))
     n = len(regressors.spec.names)
     cols = [f"f{i}" for i in range(n)]
     test = regressors.split.filter(F.col("split") == "test")
