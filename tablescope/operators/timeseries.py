@@ -92,7 +92,8 @@ def trailing_mean(df: DataFrame, keys: Sequence[str], position: str, value: str,
     ``window`` is a per-row column (it may differ between series) of at most
     30. Rows are grouped into blocks of consecutive positions; the last 29
     rows of each block are copied into the next one so that every trailing
-    frame is complete inside a single block.
+    frame is complete inside a single block. A NULL value takes its place in
+    the window but not in the mean.
     """
     pos = F.col(position)
     b = F.floor(pos / block)
@@ -101,12 +102,12 @@ def trailing_mean(df: DataFrame, keys: Sequence[str], position: str, value: str,
     expanded = df.withColumn("__copy", F.explode(copies)).withColumn("__block", b + F.col("__copy"))
     frame = Window.partitionBy(*[col(k) for k in keys], "__block").orderBy(pos) \
         .rowsBetween(-(MAX_WINDOW - 1), 0)
-    vals = F.collect_list(F.col(value)).over(frame)
+    vals = F.collect_list(F.struct(F.col(value).alias("v"))).over(frame)  # structs keep the places of NULLs
     framed = expanded.withColumn("__vals", vals).filter(F.col("__copy") == 0)
     w = F.col(window)
     size = F.size(F.col("__vals"))
-    recent = F.slice(F.col("__vals"), size - w + 1, w)
-    mean = F.aggregate(recent, F.lit(0.0), lambda acc, x: acc + x) / w
+    recent = F.filter(F.slice(F.col("__vals"), size - w + 1, w)["v"], lambda v: v.isNotNull())
+    mean = F.try_divide(F.aggregate(recent, F.lit(0.0), lambda acc, x: acc + x), F.size(recent))
     framed = framed.withColumn(out, F.when(w.isNotNull() & (pos + 1 >= w) & (size >= w), mean))
     return framed.drop("__copy", "__block", "__vals")
 
@@ -154,13 +155,27 @@ def moving_average(df: DataFrame, keys: Sequence[str], time_col: str, value_colu
 
 def stride_downsample(df: DataFrame, order: Sequence[Column], value_column: str, time_col: str,
                       target: int = 2000, min_rows: int = 5000) -> DataFrame:
-    """Moving average of one long series, then every k-th point (k = n // target) if n > min_rows."""
+    """Moving average of one long series at every k-th point only (k = n // target if n > min_rows, else 1).
+
+    Rows outside the windows of these points are left out before the shuffle, so
+    a few ten thousand rows are averaged however long the series is. A NULL
+    value takes its place in a window but not in its mean.
+    """
     numbered = with_positions(df, [], order, total="__len")
-    n = F.col("__len")
-    sized = numbered.withColumn("window", window_size(n)).withColumn("__v", col(value_column).cast("double"))
-    smoothed = trailing_mean(sized, [], "position", "__v", "window")
-    keep = F.when(n <= min_rows, F.lit(True)).otherwise(F.col("position") % F.floor(n / target) == 0)
-    return smoothed.filter(keep).select("position", time_col, value_column, "moving_avg")
+    n, pos, w = F.col("__len"), F.col("position"), F.col("__window")
+    step = F.when(n > min_rows, F.floor(n / target)).otherwise(1).cast("bigint")
+    first = F.ceil(pos / F.col("__step")).cast("bigint") * F.col("__step")
+    last = F.least(pos + F.coalesce(w, F.lit(1)) - 1, n - 1)
+    near = (numbered.withColumns({"__step": step, "__window": window_size(n)}).withColumn("__first", first)
+            .where(F.col("__first") <= last)
+            .withColumn("__point", F.explode(F.sequence(F.col("__first"), last, F.col("__step")))))
+    own = F.col("__point") == pos
+    points = near.groupBy("__point").agg(
+        F.any_value(F.when(own, F.struct(col(time_col), col(value_column))), ignoreNulls=True).alias("__row"),
+        F.avg(clean_double(value_column, df.schema[value_column].dataType)).alias("__mean"),
+        F.max(w).alias("__window"))
+    return points.select(F.col("__point").alias("position"), "__row.*",
+                         F.when(F.col("__point") + 1 >= w, F.col("__mean")).alias("moving_avg"))
 
 
 def daily_grid(df: DataFrame, keys: Sequence[str], day_col: str, value_column: str) -> DataFrame:

@@ -23,6 +23,22 @@ def zero_fill(spine: DataFrame, counts: DataFrame, key: str, measures: Sequence[
     return joined.select(key, *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
 
 
+def leading_rows(df: DataFrame, order: Sequence[Column], k: int, fan_in: int = 64) -> DataFrame:
+    """Leave out rows that cannot be among the first k, in rounds, until few tasks hold the rest.
+
+    In every round each task keeps its first k rows and ``fan_in`` tasks send
+    theirs to one, so no task reads more than k x ``fan_in`` rows, however many
+    tasks there are. Tables of up to ``fan_in`` partitions are returned as they are.
+    """
+    tasks = df.rdd.getNumPartitions()
+    while tasks > fan_in:
+        tasks = -(-tasks // fan_in)
+        best = Window.partitionBy("__group").orderBy(*order)
+        df = (df.withColumn("__group", F.spark_partition_id() % tasks).withColumn("__place", F.row_number().over(best))
+              .where(F.col("__place") <= k).drop("__group", "__place"))
+    return df
+
+
 def numbered_top(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """First k rows of an ordering with position 1..k.
 

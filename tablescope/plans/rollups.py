@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col
-from tablescope.plans.common import numbered_top
+from tablescope.plans.common import leading_rows, numbered_top
 from tablescope.session import shared_root
 
 METRICS = ("count", "sum", "mean")
@@ -77,7 +77,7 @@ def chart_points(df: DataFrame, x: str, y: str, order: Sequence[str], k: int = 2
     """The first k rows of an explicit order (then every other column), as (position, x, y)."""
     rest = [c for c in df.columns if c not in order]
     ordering = [col(c).asc_nulls_first() for c in [*order, *rest]]
-    return numbered_top(df, ordering, k).select("position", col(x).alias(x), col(y).alias(y))
+    return numbered_top(leading_rows(df, ordering, k), ordering, k).select("position", col(x).alias(x), col(y).alias(y))
 
 
 # Reference SQL for the chart jobs, over views named after the tables.

@@ -94,7 +94,7 @@ def test_three_classes_train_and_attributions_add_up_to_the_probability(spark, t
 def test_many_classes_do_not_break_training(spark, tmp_path):
     df = spark.range(4500).select((F.col("id") % 1500).cast("double").alias("a"), (F.col("id") % 1500).alias("kind"))
     trained = ml.compare_models(df, "kind", "classification", str(tmp_path / "split"), only=[])
-    assert len(trained.labels) == 1500 and trained.metrics.count() == 0
+    assert trained.labels.count() == 1500 and trained.metrics.count() == 0
 
 
 def test_split_is_stratified_disjoint_complete_and_repeatable(spark, small):

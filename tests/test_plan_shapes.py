@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import stats
 from tablescope.operators import timeseries as ts
-from tablescope.plans.common import numbered_top
+from tablescope.plans.common import leading_rows, numbered_top
 
 
 def plan_of(df) -> str:
@@ -36,3 +36,26 @@ def test_position_offsets_are_broadcast(spark):
     plan = plan_of(ts.with_positions(df, ["k"], [F.col("t")]))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_first_rows_of_many_tasks_meet_in_small_groups(spark):
+    df = spark.range(0, 20_000, 1, 200).select(F.col("id"), (F.col("id") * 7919 % 20_011).alias("v"))
+    order = [F.col("v").asc(), F.col("id").asc()]
+    left = leading_rows(df, order, 20, fan_in=8)
+    assert plan_of(left).count("WindowGroupLimit") >= 4  # before and after each shuffle
+    assert left.count() <= 20 * 8
+    top = [r["id"] for r in numbered_top(left, order, 20).orderBy("position").collect()]
+    assert top == [r["id"] for r in df.orderBy(*order).limit(20).collect()]
+
+
+def test_features_never_shuffle_the_values_of_an_id_column(spark, monkeypatch):
+    from tablescope.operators import ml
+
+    frame, seen = type(spark.range(1)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: seen.append(collect(df)) or seen[-1])
+    df = spark.range(5000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 19).cast("string").alias("few"),
+                                  (F.col("id") % 20).cast("string").alias("many"), F.lit(None).cast("string").alias("none"), "id")
+    spec = ml.feature_spec(df, "id")
+    assert {c: len(v) for c, v in spec.levels.items()} == {"few": 19, "none": 0}
+    assert max(map(len, seen)) == 39

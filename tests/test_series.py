@@ -109,3 +109,17 @@ def test_daily_grid_fills_a_null_keyed_series(spark):
     day = [start + dt.timedelta(days=i) for i in range(4)]
     assert out == [("", day[0], 15.0, False), ("", day[1], 15.0, True), ("", day[2], 15.0, True),
                    ("", day[3], 40.0, False), ("x", day[0], 1.0, False)]
+
+
+@pytest.mark.parametrize("n", [9, 400, 6001, 30_000])
+def test_downsampled_averages_cover_their_whole_window(spark, n):
+    """Values with gaps: a missing one counts as a place of the window but not in the mean."""
+    value = F.when(F.col("id") % 7 != 3, F.col("id") * 2)
+    df = spark.range(n).select(F.col("id").alias("t"), value.alias("v"))
+    got = {r["position"]: (r["t"], r["v"], r["moving_avg"]) for r in ts.stride_downsample(df, [F.col("t")], "v", "t").collect()}
+    step, w = (n // 2000 if n > 5000 else 1), max(3, min(30, n // 10))
+    assert sorted(got) == list(range(0, n, step))
+    for p, (t, v, mean) in got.items():
+        inside = [2 * i for i in range(p - w + 1, p + 1) if i % 7 != 3]
+        assert (t, v) == (p, 2 * p if p % 7 != 3 else None)
+        assert mean == (pytest.approx(sum(inside) / len(inside)) if n > 10 and p >= w - 1 else None)
