@@ -24,12 +24,14 @@ from tablescope.session import shared_root
 _KEY = ["key", "key2"]
 _DOCUMENT = ["id", "text_key"]
 _NO_ID = -(1 << 63)
+#: Rows of an open run that a task holds while it waits for enough documents; a longer run is counted by a later step.
+_MOST_HELD = 50_000
 
 
 def _line_key(line):
     """A line without white space at its ends and with A-Z lower-cased."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return F.translate(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""), upper, lower)
+    return F.translate(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), upper, lower)
 
 
 def _with_identity(documents: DataFrame) -> DataFrame:
@@ -67,6 +69,9 @@ def _mark_runs(batches, min_documents: int, keep_first: bool, passages: bool):
             if frequent.any():
                 yield held[frequent].assign(settled=True)
                 state = "frequent"
+            elif len(held) > _MOST_HELD:
+                yield held.assign(settled=False)
+                state, held = "edge", None
         elif n:
             yield head.assign(settled=state == "frequent")
         if len(batch):

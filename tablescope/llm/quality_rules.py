@@ -1,6 +1,6 @@
 """Line-first cleaning: judge every line, then the document by what is left.
 
-A line fails when it reads like navigation (many bar-separated items), like a
+A line fails when it reads like navigation (separated items or menu words), like a
 licence or site notice, or when marks that prose does not use crowd its words.
 Failing lines are removed; a document that loses too much of its text with
 them is rejected. Everything is one projection of Spark SQL functions.
@@ -22,8 +22,16 @@ NOTICE_PHRASES = (
 #: The start of a notice: one of the phrases, or what the licence is for.
 NOTICE_START = (r"(?i)^[^\p{L}\p{N}]*+(?:" + "|".join(re.escape(phrase) for phrase in NOTICE_PHRASES)
                 + r"|(?:this|these|all) (?:\S+ ){1,3}(?:is|are) licensed under)")
-#: A mark that is neither a letter, digit or space nor ordinary punctuation of prose.
-ODD_MARK = r"[^\p{L}\p{M}\p{N}\s.,;:?'\"()\-‘-”–—«»¿¡…]"
+#: A mark that is neither a letter, digit or space nor ordinary punctuation of prose in any script.
+ODD_MARK = r"[^\p{L}\p{M}\p{N}\s.,;:?!'\"()\-‘-”–—«»¿¡…、。，．！？：；（）「」『』《》・।،؛؟۔]"
+#: Signs that stand between the items of a menu or a breadcrumb trail.
+ITEM_SEPARATOR = r"(?<=\s)[>»›·•/→](?=\s)"
+#: Words that menus and footers are made of.
+MENU_WORDS = ("about", "account", "archive", "blog", "careers", "cart", "categories", "checkout", "contact", "cookies", "faq",
+              "forum", "gallery", "help", "home", "imprint", "jobs", "login", "logout", "menu", "news", "newsletter", "next",
+              "previous", "privacy", "products", "register", "search", "services", "settings", "share", "shop", "sign in",
+              "sign up", "sitemap", "subscribe", "support", "terms")
+MENU_WORD = r"(?<![\p{L}\p{N}])(?:" + "|".join(MENU_WORDS) + r")(?![\p{L}\p{N}])"
 
 
 def _let(value: Column, body) -> Column:
@@ -59,10 +67,13 @@ def _repeated_window_words(words: Column, width: int) -> Column:
     return F.when(F.size(words) > width, _let(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)).otherwise(0)
 
 
-def line_passes(line: Column, max_odd_marks: float = 0.5, max_bars: int = 3, max_notice: float = 0.4) -> Column:
-    """Whether one line reads like text: no notice, no row of bars, at most ``max_odd_marks`` odd marks a word.
+def line_passes(line: Column, max_odd_marks: float = 0.5, max_separators: int = 3, max_notice: float = 0.4,
+                max_menu_words: float = 0.6) -> Column:
+    """Whether one line reads like text: no notice, no navigation, at most ``max_odd_marks`` odd marks a word.
 
     A notice starts with a notice phrase, or such phrases make up ``max_notice`` of its characters or more.
+    Navigation has ``max_separators`` bars or other item separators, or at least
+    three menu words that are ``max_menu_words`` of all its words, and no full stop.
     """
     lowered = F.lower(line)
     in_phrases = sum((F.when(lowered.contains(phrase), len(phrase)).otherwise(0) for phrase in NOTICE_PHRASES), F.lit(0))
@@ -70,7 +81,13 @@ def line_passes(line: Column, max_odd_marks: float = 0.5, max_bars: int = 3, max
     notice = line.rlike(NOTICE_START) | (F.length(line) <= longest) & (in_phrases >= max_notice * F.length(line))
     bars = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
     gaps = F.length(line) - F.length(F.replace(F.trim(line), F.lit(" "), F.lit("")))
-    return ~notice & (bars < max_bars) & (F.regexp_count(line, F.lit(ODD_MARK)) <= max_odd_marks * (gaps + 1))
+    menu_words = F.regexp_count(lowered, F.lit(MENU_WORD))
+    # Prose ends its sentences, so most lines are cleared by their last character alone.
+    is_sentence = F.rtrim(line).substr(-1, 1).isin(".", "!", "?", "。", "！", "？")
+    is_menu = ~is_sentence & ((F.regexp_count(line, F.lit(ITEM_SEPARATOR)) >= max_separators)
+                              | (menu_words >= 3) & (menu_words >= max_menu_words * (gaps + 1)))
+    return (~notice & (bars < max_separators) & ~is_menu
+            & (F.regexp_count(line, F.lit(ODD_MARK)) <= max_odd_marks * (gaps + 1)))
 
 
 def apply_quality_rules(documents: DataFrame, text: str = "text", min_words: int = 20, window: int = 8,

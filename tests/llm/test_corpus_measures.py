@@ -70,6 +70,27 @@ def test_notices_go_and_prose_that_mentions_them_stays(spark):
     assert [r.line for r in lines.where(quality_rules.line_passes(F.col("line"))).collect()] == prose
 
 
+def test_navigation_goes_and_sentences_of_any_script_stay(spark):
+    menus = ["Home > Products > Shoes > Sale", "Home Products About Contact Login", "News | Sport | Weather | More",
+             "HOME · ABOUT · BLOG · SIGN IN", "### $$$ %%%"]
+    text = ["Stop! Run!", "今天天气很好，我们去公园散步吧。", "¿Qué? ¡No!", "Search the shop, then contact support about the cart.",
+            "The home page", "He ran / walked home", "क्या आप घर पर हैं।", "Chapter 1"]
+    lines = spark.createDataFrame([(line,) for line in menus + text], "line string")
+    assert [r.line for r in lines.where(quality_rules.line_passes(F.col("line"))).collect()] == text
+
+
+@pytest.mark.parametrize("text,kept,clean", [
+    ("An honest sentence about nothing in particular.\n" * 3 + "Home | About | Blog | Login", False, None),
+    (" ".join(f"Word number {i} stands in its own sentence." for i in range(9)) + "\nHome | About | Blog | Login", True,
+     " ".join(f"Word number {i} stands in its own sentence." for i in range(9))),
+    ("\n".join(f"item{i} | price{i} | stock{i} | page{i}" for i in range(30)) + "\nOnly this line is text.", False,
+     "Only this line is text.")])
+def test_verdict_of_the_rules(spark, text, kept, clean):
+    """Too many repeated words, one menu line under good text, and mostly menu lines."""
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert judged.kept == kept and (clean is None or judged.clean_text == clean)
+
+
 def lines_left(rows, min_documents, keep_first):
     line_key = lambda s: "".join(c.lower() if "A" <= c <= "Z" else c for c in s.strip(" \t\n\x0b\x0c\r"))
     ids = lambda r: (-(1 << 63) if r.doc_id is None else r.doc_id, r.text or "")
@@ -105,6 +126,24 @@ def test_lines_spread_over_partitions_are_counted_together(spark):
         assert left == {i: first(i, own(i) + last(i)) for i in range(400)}
 
 
+def test_only_ascii_white_space_is_stripped_from_line_ends(spark):
+    """U+2028, U+2029 and U+0085 end a line for some pattern languages, but not here."""
+    rows = [(i, f"a \u2028\nb \x85\nplain{' ' * (i % 3)}") for i in range(12)] + [(20 + i, "a\u2028\nb\x85") for i in range(5)]
+    left = {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string"), 10).collect()}
+    assert left == {**{i: 3 for i in range(12)}, **{20 + i: 0 for i in range(5)}}
+
+
+def test_one_text_with_very_many_equal_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MOST_HELD", 100)
+    many = "same\n" * 30_000
+    rows = [(1, many + "end")] + [(i, f"same\nother {i}") for i in range(2, 6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(frame, 5).collect()} == {
+        1: 30_000, **{i: 1 for i in range(2, 6)}}
+    assert {r.n_dropped for r in line_dedup.drop_repeated_lines(frame, 6).collect()} == {0}
+
+
 def test_line_digest(spark, data_root):
     rows = queries.line_deduplication(spark, f"{data_root}/sf0.001").collect()
     want = {i: hashlib.sha256("\n".join(left).encode()).hexdigest() for i, _, left in
