@@ -39,18 +39,19 @@ def _encoder(ranks: bytes, tokenizer: bytes):
     Strings of special tokens get the special ids. Built once per Python worker.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
     key = zlib.crc32(tokenizer, zlib.crc32(ranks))
     if key not in _encoders:
         special = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
         merged = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merged, special_tokens=special)
-        whole = Tokenizer.from_buffer(tokenizer)
 
         def encode(text: str) -> list[int]:
             if len(text) >= 100_000 and LONG_SPACE.search(text):
-                return whole.encode(text, add_special_tokens=False).ids
+                from tokenizers import Tokenizer
+
+                # Built only for such a text and dropped after it: it takes more memory than all the rest.
+                return Tokenizer.from_buffer(tokenizer).encode(text, add_special_tokens=False).ids
             return fast.encode(text, allowed_special="all")
 
         _encoders[key] = encode
@@ -73,8 +74,8 @@ def tokenise(documents: DataFrame, vocabulary_path: str, capacity: int = 2048, e
         encode = _encoder(*vocabulary.value)
         for batch in batches:
             rows = []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or ""), end_id], dtype="<u4")
+            for row, text in enumerate(batch.column("text")):  # one text at a time becomes a Python object
+                ids = np.array([*encode(text.as_py() or ""), end_id], dtype="<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(row, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
