@@ -224,3 +224,27 @@ def test_short_series_keeps_every_point_without_a_window(spark):
     rows = stride_downsample(df, [F.col("t")], "v", "t").orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(8))
     assert all(r["moving_avg"] is None for r in rows)
+
+
+def test_category_share_by_hand(spark):
+    from tablescope.plans.rollups import category_share
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None), ("c", 1.0)], "k string, v double")
+    assert {r["k"]: (r["value"], r["share_pct"]) for r in category_share(df, "k", "v").collect()} == {
+        "a": (3.0, 75.0), "b": (None, None), "c": (1.0, 25.0)}
+
+
+def test_chart_points_by_hand(spark):
+    from tablescope.plans.rollups import chart_points
+
+    df = spark.createDataFrame([(2, 1.0, None), (None, 5.0, 6.0), (1, 3.0, 4.0), (1, 2.0, 9.0)], "t int, x double, y double")
+    assert sorted(tuple(r) for r in chart_points(df, "x", "y", ["t"], 3).collect()) == [(1, 5.0, 6.0), (2, 2.0, 9.0), (3, 3.0, 4.0)]
+
+
+def test_column_profile_by_hand(spark):
+    from tablescope.operators.stats import column_profile
+
+    df = spark.createDataFrame([(1, "x"), (2, "x"), (None, "y"), (3, None)], "n int, s string")
+    assert sorted(tuple(r) for r in column_profile(df).collect()) == [
+        ("n", "INT", "numeric", 1, 25.0, 3, "1", 1, 2.0, 1.0, 1.0, 3.0),
+        ("s", "STRING", "categorical", 1, 25.0, 2, "x", 2, None, None, None, None)]

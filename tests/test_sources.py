@@ -10,7 +10,7 @@ import pytest
 from tablescope.plans import retail as retail_plans
 from tablescope.plans import rides as ride_plans
 from tablescope.plans import transactions as txn_plans
-from tablescope.sources import database, datasets, encodings, headers, uploads, workbooks
+from tablescope.sources import database, datasets, encodings, exports, headers, uploads, workbooks
 
 
 def write(path, data: bytes):
@@ -239,3 +239,16 @@ def test_workbook_dates_come_out_as_dates():
         for name, text in parts.items():
             z.writestr(name, text)
     assert list(first_sheet_rows(data.getvalue())) == [["45352", "2024-03-01", "2024-03-01 12:00:00", "45352", "1900-01-01"]]
+
+
+def test_exports_in_mixed_formats_are_one_table(spark):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    cells = "".join(f'<c t="inlineStr"><is><t xml:space="preserve">{c}</t></is></c>' for c in (" b ", "007"))
+    write(f"{folder}/may [1].xlsx", _xlsx([f'<row r="1">{cells.replace(" b ", "name").replace("007", "code")}</row>'
+                                           f'<row r="2">{cells}</row>']))
+    write(f"{folder}/june.csv", b"code,name,\n008,N/A,x\n")
+    write(f"{folder}/notes.txt", b"not an export")
+    table = exports.with_types(exports.load_exports(spark, folder), {"name": "string", "code": "string", "Unnamed: 2": "string"})
+    assert sorted((tuple(r) for r in table.collect()), key=str) == [(" b ", "007", None), (None, "008", "x")]
+    with pytest.raises(FileNotFoundError):
+        exports.load_exports(spark, tempfile.mkdtemp(prefix="exports-"))
