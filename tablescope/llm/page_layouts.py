@@ -7,6 +7,7 @@ use, with every block marked as part of the article or not.
 from __future__ import annotations
 
 import random
+import re
 
 MARK = "data-article"
 #: Names that sites give to the containers of an article.
@@ -82,17 +83,20 @@ def labelled_pages(count: int, seed: int = 11) -> list[str]:
                 blocks.append(f"<pre>{words(4, 30)}</pre>")
         for names in pick.sample(list(OTHER_PARTS)[3:], pick.choice([0, 0, 1, 2])):
             blocks.insert(pick.randint(1, len(blocks)), other(names))
+        if pick.random() < 0.2:  # no container at all: every block of the article stands in the page by itself
+            return "".join(block if f'{MARK}="0"' in block else re.sub(r"^<\w+", rf'\g<0> {MARK}="1"', block) for block in blocks)
         tag = pick.choice(["article", "article", "main", "div", "div", "section"])
         inner = "".join(blocks)
         if pick.random() < 0.3:
             inner = f"<div{named(ARTICLE_NAMES, 0.6)}>{inner}</div>"
-        name = named(ARTICLE_NAMES, 0.9 if tag in ("div", "section") else 0.4)
+        name = named(ARTICLE_NAMES, 0.7 if tag in ("div", "section") else 0.4)
         return f'<{tag} {MARK}="1"{name}>{inner}</{tag}>'
 
     def page() -> str:
         parts = list(OTHER_PARTS)
-        before = [other(n) for n in pick.sample(parts[:2] + parts[4:7], pick.randint(0, 4))]
-        after = [other(n) for n in pick.sample(parts[2:], pick.randint(0, 5))]
+        is_plain = pick.random() < 0.15  # nothing but the article
+        before = [other(n) for n in pick.sample(parts[:2] + parts[4:7], 0 if is_plain else pick.randint(0, 4))]
+        after = [other(n) for n in pick.sample(parts[2:], 0 if is_plain else pick.randint(0, 5))]
         body = [*before, article(), *after]
         if pick.random() < 0.4:
             body = [f"<div{named('wrapper container page row site', 0.8)}>", *body, "</div>"]

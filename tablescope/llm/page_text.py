@@ -74,6 +74,7 @@ class Page:
         self.parent, self.tag, self.names, self.marks = [-1], ["html"], [[]], [0]
         self.runs: list[tuple[int, str]] = []  # block and its text, white space joined
         self.link_chars = defaultdict(int)
+        self.open = Counter()  # open blocks by tag, so that an end tag without a partner costs nothing
         self._read(source or "")
 
     def _read(self, source: str) -> None:
@@ -111,20 +112,30 @@ class Page:
 
     def _close(self, node: int, tags: set[str], within: set[str]) -> int:
         """The block that is open after the nearest of ``tags`` ended; unchanged if none is open inside ``within``."""
+        if not any(self.open[tag] for tag in tags):
+            return node
         up = node
         while up > 0 and self.tag[up] not in within:
             if self.tag[up] in tags:
-                return self.parent[up]
+                return self._leave(node, self.parent[up])
             up = self.parent[up]
         return node
 
+    def _leave(self, node: int, above: int) -> int:
+        """End all blocks from ``node`` up to below ``above``."""
+        while node != above:
+            self.open[self.tag[node]] -= 1
+            node = self.parent[node]
+        return above
+
     def _open(self, node: int, tag: str, attributes: str) -> int:
         if self.tag[node] == "p":  # any block ends a paragraph
-            node = self.parent[node]
+            node = self._leave(node, self.parent[node])
         if tag in IMPLIED_ENDS:
             node = self._close(node, *IMPLIED_ENDS[tag])
         if tag in ("html", "hr"):
             return node
+        self.open[tag] += 1
         self.parent.append(node)
         self.tag.append(tag)
         names = " ".join(_NAMES.findall(attributes)) if attributes else ""
