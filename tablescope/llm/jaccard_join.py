@@ -43,7 +43,7 @@ def _set_key(items: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-def _part_keys(items: np.ndarray, percent: int) -> np.ndarray:
+def _part_keys(items: np.ndarray, percent: int, every_part: bool = False) -> np.ndarray:
     """Keys of the parts of a sorted set; two sets of the required similarity share at least one.
 
     Sets of sizes a <= b with similarity t differ in at most a (1 - t) / t
@@ -53,6 +53,7 @@ def _part_keys(items: np.ndarray, percent: int) -> np.ndarray:
     small sets; those sets are cut again with another hash instead. Of more
     than ``_KEYED_PARTS`` parts only the first so many get keys: hashes spread
     the differences evenly, so similar sets agree on a third of any parts.
+    ``every_part`` gives all parts keys, empty ones too, which leaves nothing to chance.
     """
     ratio = 100 / percent
     band = int(math.log(len(items)) / math.log(ratio) + 1e-9)
@@ -62,7 +63,8 @@ def _part_keys(items: np.ndarray, percent: int) -> np.ndarray:
         parts = largest * (100 - percent) // percent + 1
         if scheme < 0 or parts < 2:
             continue
-        names = np.arange(min(parts, _KEYED_PARTS), dtype=np.uint64)
+        few = every_part or parts <= _MANY_PARTS
+        names = np.arange(parts if every_part else min(parts, _KEYED_PARTS), dtype=np.uint64)
         for level in range(_LEVELS):
             if level not in cuts:
                 values = np.sort(mix(items + np.uint64(level))) if level else items
@@ -80,12 +82,36 @@ def _part_keys(items: np.ndarray, percent: int) -> np.ndarray:
             if filled.all():
                 keys.append(part)
                 break
-            keys.append(part if level == _LEVELS - 1 and parts <= _MANY_PARTS else part[filled])
-            if parts > _MANY_PARTS:
+            keys.append(part if level == _LEVELS - 1 and few else part[filled])
+            if not few:
                 break
     return np.concatenate(keys).astype(np.int64) if keys else np.zeros(0, dtype=np.int64)
 
 
+def _gathered(nodes: list[int], parts: list[np.ndarray]) -> list[np.ndarray]:
+    """Let one set of a batch stand for each part that several of them share.
+
+    The others get a key in common with that set instead, which no other batch
+    uses. However many documents share a part, it has one row per batch.
+    """
+    if not nodes:
+        return parts
+    keys, owner = np.concatenate(parts), np.repeat(np.arange(len(nodes)), [len(p) for p in parts])
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    head = owner[first][group]
+    ids = np.array(nodes, dtype=np.int64).astype(np.uint64)
+    own = mix(ids ^ mix(np.array([np.add.reduce(ids)]))).astype(np.int64)
+    joined = head != owner
+    keys = np.where(joined, own[head], keys)
+    heads = np.unique(head[joined])
+    keys, owner = np.append(keys, own[heads]), np.append(owner, heads)
+    order = np.lexsort((keys, owner))
+    keys, owner = keys[order], owner[order]
+    fresh = np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])][:len(keys)]
+    keys, owner = keys[fresh], owner[fresh]
+    return np.split(keys, np.searchsorted(owner, np.arange(1, len(nodes))))
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the ranges that begin at ``starts``, one after another."""
     ends = np.cumsum(lengths)
@@ -156,41 +182,46 @@ def _neighbourhood_links(batches, percent: int):
         yield pd.DataFrame(search(held), columns=["a", "b"], dtype="int64")
 
 
-def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, block_items: int = 1 << 18) -> DataFrame:
+def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, block_items: int = 1 << 18,
+                      every_part: bool = False) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` % or more.
 
     Words are runs of characters other than ASCII white space, A-Z
     lower-cased. A text with fewer words is one shingle; one without words, or
     null, is linked with nothing. Returns ``doc_id``, ``n_shingles`` and
     ``component_id``: the smallest document id reachable by links, the row's
-    own included. Sets are told apart by 64-bit keys.
+    own included. Sets are told apart by 64-bit keys. Long texts miss a link
+    with a chance far below one in a million; with ``every_part`` it is none,
+    at several times the shuffle.
     """
     shared_root(documents.sparkSession)
 
     def describe(batches):
         for batch in batches:
             sets = [shingles(word_hashes(text), width) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets],
                                 "node": [_set_key(s) for s in sets]})
 
     def cut(batches):
-        """Part keys of every set; a copy within the batch adds nothing."""
+        """Part keys of every set; a copy within the batch adds nothing, and a shared part one row."""
         for batch in batches:
             sets = {_set_key(s): s for s in (shingles(word_hashes(text), width) for text in batch["text"]) if len(s)}
-            yield pd.DataFrame({"node": list(sets), "parts": [_part_keys(s, percent) for s in sets.values()]})
+            keys = [_part_keys(s, percent, every_part) for s in sets.values()]
+            yield pd.DataFrame({"node": list(sets), "parts": _gathered(list(sets), keys)})
 
-    described = (documents.select(F.col("doc_id").cast("string"), "text")
-                 .mapInPandas(describe, "doc_id string, n_shingles long, node long")
+    described = (documents.select(F.col("doc_id").cast("string"), "text", F.xxhash64("text").alias("text_key"))
+                 .mapInPandas(describe, "doc_id string, text_key long, n_shingles long, node long")
                  .withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint())
     classes = (described.where("n_shingles > 0").groupBy("node")
-               .agg(F.min("doc_id").alias("lowest"), F.first("n_shingles").alias("size")))
+               .agg(F.min("doc_id").alias("lowest"), F.first("n_shingles").alias("size"),
+                    F.min(F.struct("doc_id", "text_key")).alias("sample")))
     # The parts are many; made in a pass of their own, they are shuffled once and stored nowhere.
     parts = documents.select("text").mapInPandas(cut, "node long, parts array<long>")
     # Consecutive classes of a shared part make a chain: no more links than rows, whatever the group's size.
     chain = F.lag("node").over(W.partitionBy("part").orderBy("node"))
     near = connected_components(parts.select("node", F.explode("parts").alias("part"))
                                 .select(F.col("node").alias("a"), chain.alias("b")).where("b is not null"))
-    wanted = near.join(classes.select("node", "lowest", "size"), "node").checkpoint()
+    wanted = near.join(classes, "node").checkpoint()
     links = _search(documents, wanted, width, percent, block_items)
     linked = connected_components(links).join(wanted.select("node", "lowest"), "node")
     groups = linked.groupBy("root").agg(F.min("lowest").alias("component_id"))
@@ -202,14 +233,16 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
 
 
 def _search(documents: DataFrame, wanted: DataFrame, width: int, percent: int, block_items: int) -> DataFrame:
-    """Links between the sets of ``wanted`` (node, root, lowest document, size), read again from their texts.
+    """Links between the sets of ``wanted`` (node, root, size, a sample document), read again from their texts.
 
     A neighbourhood is cut into blocks of about ``block_items`` shingles; every
     pair of its blocks is searched by itself, so a large one spreads over many
     tasks of bounded memory.
     """
     total = wanted.groupBy("root").agg(F.ceil(F.sum("size") / block_items).alias("blocks"))
-    small = broadcast_if_small(wanted, 64).select(F.col("lowest").alias("_lowest"), "node", "root")
+    small = broadcast_if_small(wanted, 80).select(F.col("sample.doc_id").alias("_sample"), "sample.text_key", "node", "root")
+    # Ids can be missing or repeated, so a text is found by its id and its hash.
+    same_text = F.col("doc_id").eqNullSafe(F.col("_sample")) & (F.xxhash64("text") == F.col("text_key"))
 
     def sets(batches):
         for batch in batches:
@@ -219,7 +252,7 @@ def _search(documents: DataFrame, wanted: DataFrame, width: int, percent: int, b
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = (documents.select(F.col("doc_id").cast("long"), "text")
-              .join(small, F.col("doc_id").eqNullSafe(F.col("_lowest"))).select("text", "node", "root")
+              .join(small, same_text).select("text", "node", "root")
               .mapInPandas(sets, "node long, root long, items binary")
               .join(total, "root").withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tablescope.session import shared_root
 
 _FIRST_LOOK = 64
+#: Queries whose bounds are held at a time.
+_QUERY_SLICE = 128
 
 
 def quantise(vector: Column, scale: int = 256) -> Column:
@@ -44,6 +46,8 @@ class _Block:
         self.exact = np.frombuffer(vectors, dtype=np.int64).reshape(len(self.ids), -1)
         self.values = self.exact.astype(np.float64)
         self.squares = (self.values ** 2).sum(axis=1)
+        # Products of such vectors stay below 2 ** 52, where floating point is exact and much faster.
+        self.small = bool((self.squares < 2.0 ** 52).all())
         apart = self.squares[:, None] + (pivots ** 2).sum(axis=1) - 2 * self.values @ pivots.T
         self.to_pivots = np.sqrt(np.maximum(apart, 0))
 
@@ -56,29 +60,40 @@ class _Best:
         self.found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in queries.ids]
 
     def add(self, block: _Block) -> None:
+        for start in range(0, len(self.queries.ids), _QUERY_SLICE):
+            self._add(block, slice(start, start + _QUERY_SLICE))
+
+    def _add(self, block: _Block, part: slice) -> None:
         q = self.queries
-        apart = np.zeros((len(q.ids), len(block.ids)))
-        for i in range(q.to_pivots.shape[1]):
-            np.maximum(apart, np.abs(q.to_pivots[:, i, None] - block.to_pivots[:, i]), out=apart)
-        bounds = (q.squares[:, None] + block.squares - apart ** 2) / 2
-        bounds += 1e-9 * (q.squares[:, None] + block.squares) + 1  # above any rounding of the distances
-        for i, query_id in enumerate(q.ids):
-            ids, scores = self.found[i]
+        ids_of, squares, to_pivots = q.ids[part], q.squares[part], q.to_pivots[part]
+        exact = q.small and block.small
+        asked, given = (q.values[part], block.values) if exact else (q.exact[part], block.exact)
+        apart, gap = np.zeros((len(ids_of), len(block.ids))), np.empty((len(ids_of), len(block.ids)))
+        for i in range(to_pivots.shape[1]):
+            np.subtract(to_pivots[:, i, None], block.to_pivots[:, i], out=gap)
+            np.maximum(apart, np.abs(gap, out=gap), out=apart)
+        bounds = (squares[:, None] + block.squares - apart ** 2) / 2
+        bounds += 1e-9 * (squares[:, None] + block.squares) + 1  # above any rounding of the distances
+        for i, query_id in enumerate(ids_of):
+            ids, scores = self.found[part.start + i]
             bound = bounds[i]
-            able = np.flatnonzero(block.ids != query_id)
+            able = block.ids != query_id
+            if len(ids) == self.k:
+                able &= bound >= scores[-1]
+            able = np.flatnonzero(able)
             look = _FIRST_LOOK
             while len(able):
-                if len(ids) == self.k:
-                    able = able[bound[able] >= scores[-1]]
                 if len(able) > look:
                     able = able[np.argpartition(-bound[able], look)]
                 now, able = able[:look], able[look:]
                 ids = np.append(ids, block.ids[now])
-                scores = np.append(scores, block.exact[now] @ q.exact[i])
+                scores = np.append(scores, (given[now] @ asked[i]).astype(np.int64))
                 best = np.lexsort((ids, -scores))[:self.k]
                 ids, scores = ids[best], scores[best]
+                if len(ids) == self.k:
+                    able = able[bound[able] >= scores[-1]]
                 look *= 4
-            self.found[i] = ids, scores
+            self.found[part.start + i] = ids, scores
 
     def rows(self) -> pd.DataFrame:
         counts = [len(ids) for ids, _ in self.found]
@@ -103,15 +118,16 @@ def _in_blocks(vectors: DataFrame, rows_per_block: int, name: str) -> DataFrame:
 
 
 def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, pivots: int = 24, pivot_sample: int = 2000,
-                block_rows: int = 4096) -> DataFrame:
+                block_rows: int = 4096, max_groups: int = 1024) -> DataFrame:
     """The ``k`` candidates with the highest inner product for every query.
 
     Both tables hold ``vec_id`` and ``vector`` (integers); rows with a null in
     either take no part, rows that repeat both are one, and only vectors of
     one length are compared. A candidate with the query's id is left out.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties by
-    smaller id. Query blocks meet candidate blocks, so memory stays bounded;
-    the pivots come from a bounded sample, which changes only the speed.
+    smaller id. Blocks of candidates are dealt into up to ``max_groups`` groups
+    and every block of queries visits each group once; the best of the groups
+    are merged. The pivots come from a bounded sample, which changes only the speed.
     """
     shared_root(queries.sparkSession)
     usable = lambda t: t.where("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
@@ -124,7 +140,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, pivots: i
     given = _in_blocks(candidates, block_rows, "given")
 
     def search(batches):
-        """Blocks come sorted by query block; its best candidates lead from block to block."""
+        """A query block meets its group's blocks one after another; its best candidates lead from block to block."""
         best, current = None, None
         for batch in batches:
             for row in batch.itertuples(index=False):
@@ -137,8 +153,12 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, pivots: i
         if best:
             yield best.rows()
 
-    found = (asked.join(given, "dimension").repartition("asked", F.pmod("given", F.lit(16)))
-             .sortWithinPartitions("asked").mapInPandas(search, "query_id long, vec_id long, score long"))
+    groups = max(1, min(max_groups, given.count()))
+    given = given.withColumn("group", F.pmod(F.hash("given"), F.lit(groups)))
+    asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    # A merge join passes a group's blocks by each query block in turn, so pairs of blocks are never shuffled.
+    found = (asked.join(given.hint("merge"), ["dimension", "group"])
+             .mapInPandas(search, "query_id long, vec_id long, score long"))
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -141,3 +141,23 @@ def test_chat_examples_round_trip(spark):
         for e in examples.values():
             assert e.text.count(chat_format.TURN) <= len(said) and "[INST]" not in e.text
     assert not texts
+
+
+def test_every_part_keyed_and_ids_missing(spark):
+    """Made-up texts: 400 without an id, half of them copies in pairs that differ in one word of 300."""
+    pick, rows = random.Random(8), []
+    for i in range(200):
+        words = [f"w{pick.randrange(10 ** 6)}" for _ in range(300)]
+        rows += [(None, " ".join(words)), (7 if i % 2 else None, " ".join(words[:-1] + [f"x{i}"]))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    for every_part in (False, True):
+        got = jaccard_join.similar_documents(documents, 5, 80, every_part=every_part).groupBy("component_id").count()
+        assert {r.component_id: r["count"] for r in got.collect()} == {7: 200, None: 200}
+
+
+def test_a_part_shared_by_a_batch_has_one_row():
+    parts = [np.array([5, 10 + i], dtype=np.int64) for i in range(50)] + [np.array([99], dtype=np.int64)]
+    keys = jaccard_join._gathered(list(range(-20, 31)), parts)
+    assert sum((k == 5).sum() for k in keys) == 1
+    assert len(set.intersection(*[set(k.tolist()) for k in keys[:50]])) == 1
+    assert keys[50].tolist() == [99]
