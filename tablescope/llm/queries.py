@@ -67,7 +67,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     size = F.coalesce(F.size(quality_rules.split_words(F.col("text"))), F.lit(0))
     return (mixing.mix_sources(documents, F.when(F.col("text").isNull(), 0).otherwise(size))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "first_shard"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

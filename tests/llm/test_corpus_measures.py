@@ -183,3 +183,25 @@ def test_mix_meets_its_targets(documents, block_words):
         taken[r.source] += r.taken
     for source, words in want.items():
         assert abs(taken[source] - words) <= 1
+
+
+def test_shards_hold_what_the_mix_takes(spark):
+    """Made-up documents of many sizes; every stretch lies in its document, and shards differ in their sources."""
+    rows = [(i, "abc"[i % 7 % 3], f"t{i}", 50 + i * 37 % 900) for i in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string, n long").checkpoint()
+    held = mixing.mixed_passages(documents, documents.n, block_words=8).toPandas()
+    taken = mixing.mix_sources(documents, documents.n, block_words=8).toPandas().set_index("doc_id")
+    assert held.groupby("doc_id")["words"].sum().to_dict() == taken["taken"][taken["taken"] > 0].to_dict()
+    assert held.groupby("doc_id")["shard"].min().to_dict() == taken["first_shard"].dropna().astype(int).to_dict()
+    assert (held["first_word"] + held["words"] <= taken["size"].reindex(held["doc_id"]).to_numpy()).all()
+    assert (held.groupby(["source", "slot"])["shard"].nunique() == 1).all()
+    assert (held.groupby(["source", "slot"])["words"].sum() <= 8).all()
+    counts = held.drop_duplicates(["source", "slot"]).groupby(["shard", "source"]).size().unstack()
+    assert len(counts) > 5 and (counts.std() > 0).all()
+
+
+def test_blocks_of_very_large_sources_are_permuted(spark):
+    for n in (1, 2, 1000, 1048573, 5_000_000_000, 8_000_000_000_000):
+        slots = spark.range(max(0, n - 1000), n)
+        blocks = slots.select(mixing._block_of_slot(F.col("id"), F.lit(n), F.lit(12345)).alias("b")).toPandas()["b"]
+        assert blocks.is_unique and blocks.between(0, n - 1).all()
