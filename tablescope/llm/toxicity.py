@@ -10,6 +10,8 @@ that each label has among all labelled documents.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tablescope.llm.text_hash import (LETTERS, mix, prefix_sums, shingles, span_hashes, windows, word_hashes,
                                       word_spans)
 
-BEGINNING_BYTES = (4, 5, 6)
+BEGINNING_BYTES = (5, 6, 7, 8)
 _BLOCK = 64
 
 
@@ -53,7 +55,7 @@ class Vocabulary:
         return np.unique(at, return_counts=True)
 
 
-def choose_terms(texts, labels, max_terms: int = 4096, min_score: float = 12.0, min_lift: float = 4.0) -> np.ndarray:
+def choose_terms(texts, labels, max_terms: int = 4096, min_score: float = 20.0, min_lift: float = 4.0) -> np.ndarray:
     """Terms that go with label 1: the highest chi-squared values from ``min_score`` on.
 
     A term must be in at least three examples and half a per cent of those with
@@ -72,44 +74,73 @@ def choose_terms(texts, labels, max_terms: int = 4096, min_score: float = 12.0,
     return terms[best[lifted[best] & (score[best] >= min_score) & (both[best] >= max(3, n1 / 200))]]
 
 
-def without_copies(rows: pd.DataFrame) -> pd.DataFrame:
+def without_copies(rows: pd.DataFrame, similarity: float = 0.8) -> pd.DataFrame:
     """Leave out examples that are near copies of an earlier one, so that a copied text does not lend its words weight.
 
-    Copies are told by any of four min-hashes of their 5-word shingles.
+    Copies share ``similarity`` of their 5-word shingles or more. Eight min-hashes
+    name the earlier examples to compare with. Texts without words are copies of each other.
     """
-    seen, fresh = set(), []
+    kept, fresh = defaultdict(list), []
     for text in rows["text"]:
         found = shingles(word_hashes(text), 5)
-        marks = {(i, int(mix(found + np.uint64(i)).min())) for i in range(4)} if len(found) else {"empty"}
-        fresh.append(not marks & seen)
-        seen |= marks
+        marks = [(i, int(mix(found + np.uint64(i)).min())) for i in range(8)] if len(found) else [None]
+        earlier = {id(other): other for mark in marks for other in kept[mark]}.values()
+        fresh.append(not any(_similarity(found, other) >= similarity for other in earlier))
+        if fresh[-1]:
+            for mark in marks:
+                kept[mark].append(found)
     return rows[np.array(fresh, dtype=bool)].reset_index(drop=True)
 
 
+def _similarity(a: np.ndarray, b: np.ndarray) -> float:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared / (len(a) + len(b) - shared) if len(a) or len(b) else 1.0
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class BlockMaxIndex:
-    """Inverted index of example vectors with the highest weight of every term in every block of examples."""
+    """Inverted index of example vectors: posting lists in blocks of examples, with every block's highest weight."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        self.blocks = -(-max(1, len(vectors)) // _BLOCK)
-        self.weights = np.zeros((n_terms, self.blocks * _BLOCK), dtype=np.float32)
-        for example, (terms, weights) in enumerate(vectors):
-            self.weights[terms, example] = weights
-        self.highest = self.weights.reshape(n_terms, self.blocks, _BLOCK).max(axis=2)
+        self.n_blocks = -(-max(1, len(vectors)) // _BLOCK)
+        terms = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)])
+        examples = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        order = np.lexsort((examples, terms))
+        self.examples = examples[order]
+        self.weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])[order]
+        part = terms[order] * self.n_blocks + self.examples // _BLOCK
+        parts, self.start = np.unique(part, return_index=True)
+        self.length = np.diff(np.append(self.start, len(part)))
+        self.block = parts % self.n_blocks
+        self.highest = np.maximum.reduceat(self.weights, self.start) if len(parts) else np.zeros(0)
+        self.first = np.searchsorted(parts, np.arange(n_terms + 1) * self.n_blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples with the highest cosine above 0, exact, ties by position."""
-        bounds = weights @ self.highest[terms]
+        counts = self.first[terms + 1] - self.first[terms]
+        parts, factor = _ranges(self.first[terms], counts), np.repeat(weights, counts)
+        bounds = np.bincount(self.block[parts], factor * self.highest[parts], minlength=self.n_blocks)
         order = np.argsort(-bounds, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        rank = rank[self.block[parts]]
         examples, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        step = 4
-        while len(order) and bounds[order[0]] > 0 and (len(scores) < k or bounds[order[0]] >= scores[-1] - 1e-6):
-            at = (order[:step, None] * _BLOCK + np.arange(_BLOCK)).ravel()
-            examples = np.append(examples, at)
-            scores = np.append(scores, weights @ self.weights[np.ix_(terms, at)])
+        at, step = 0, 4
+        while at < len(order) and bounds[order[at]] > 0 and (len(scores) < k or bounds[order[at]] >= scores[-1] - 1e-9):
+            now = (rank >= at) & (rank < at + step)
+            postings = _ranges(self.start[parts[now]], self.length[parts[now]])
+            found, place = np.unique(self.examples[postings], return_inverse=True)
+            gained = np.bincount(place, np.repeat(factor[now], self.length[parts[now]]) * self.weights[postings])
+            examples, scores = np.append(examples, found), np.append(scores, gained)
             best = np.lexsort((examples, -scores))[:k]
             examples, scores = examples[best], scores[best]
-            order, step = order[step:], step * 2
-        return examples[scores > 0], scores[scores > 0]
+            at, step = at + step, step * 2
+        return examples, scores
 
 
 class ToxicityModel:
