@@ -157,7 +157,9 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, pivots: i
     given = given.withColumn("group", F.pmod(F.hash("given"), F.lit(groups)))
     asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     # A merge join passes a group's blocks by each query block in turn, so pairs of blocks are never shuffled.
-    found = (asked.join(given.hint("merge"), ["dimension", "group"])
+    # The search costs far more than its bytes suggest, so its number of tasks is set here.
+    keys = [2 * groups, "dimension", "group"]
+    found = (asked.repartition(*keys).join(given.repartition(*keys).hint("merge"), ["dimension", "group"])
              .mapInPandas(search, "query_id long, vec_id long, score long"))
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
