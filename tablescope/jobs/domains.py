@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescope.plans import catalog, leaderboards, retail, rides, transactions
+from tablescope.plans import (bookings, catalog, leaderboards, people, retail, rides, shoppers, splits,
+                              transactions)
+from tablescope.session import scratch_path
 from tablescope.sources.tables import read_table
 
 
@@ -270,3 +272,50 @@ def quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablescope.plans.market import quote_summary as summary
 
     return summary(read_table(spark, data_dir, "quotes"))
+
+
+def quote_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a close drops overnight as after a share split."""
+    return splits.split_candidates(read_table(spark, data_dir, "quotes"))
+
+
+def market_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the split-adjusted daily series and report every instrument's monthly returns from it."""
+    path = scratch_path(spark, "adjusted-quotes")
+    splits.adjusted_series(read_table(spark, data_dir, "quotes")).write.parquet(path)
+    return splits.monthly_returns(spark.read.parquet(path))
+
+
+# Customers, people and bookings ------------------------------------------------
+
+def retail_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shoppers.customer_retention(read_table(spark, data_dir, "invoice_lines"))
+
+
+def retail_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shoppers.bought_together(read_table(spark, data_dir, "invoice_lines"))
+
+
+def retail_country_focus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shoppers.country_focus(read_table(spark, data_dir, "invoice_lines"))
+
+
+def catalog_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.catalog_people(_titles(spark, data_dir))
+
+
+def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.player_careers(read_table(spark, data_dir, "batting"), read_table(spark, data_dir, "bowling"))
+
+
+def clean_bookings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean bookings and, beside them, the rows set aside with the reason; return the clean ones."""
+    folder = scratch_path(spark, "bookings")
+    clean, aside = bookings.clean_bookings(read_table(spark, data_dir, "rides"))
+    clean.write.parquet(f"{folder}/clean")
+    aside.write.parquet(f"{folder}/set-aside")
+    return spark.read.parquet(f"{folder}/clean")
+
+
+def ride_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.fare_outliers(read_table(spark, data_dir, "rides"))

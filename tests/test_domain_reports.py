@@ -4,11 +4,15 @@ import pytest
 
 import oracle
 from tablescope.jobs import domains as J
+from tablescope.plans import bookings as B
 from tablescope.plans import catalog as C
 from tablescope.plans import leaderboards as L
 from tablescope.plans import market as MK
+from tablescope.plans import people as P
 from tablescope.plans import retail as R
 from tablescope.plans import rides as RI
+from tablescope.plans import shoppers as SH
+from tablescope.plans import splits as SP
 from tablescope.plans import transactions as T
 
 CASES = [
@@ -49,6 +53,15 @@ CASES = [
     (J.boundary_breakdown, L.BOUNDARIES_OF_TOP_SCORERS_SQL),
     (J.player_metric_pairs, L.SCATTER_PAIRS_SQL),
     (J.quote_summary, MK.INSTRUMENT_SUMMARY_SQL),
+    (J.quote_split_candidates, SP.SPLIT_DAYS_SQL),
+    (J.market_monthly_returns, SP.MONTHLY_RETURNS_SQL),
+    (J.retail_customer_retention, SH.COHORT_RETENTION_SQL),
+    (J.retail_bought_together, SH.PRODUCT_PAIRS_SQL),
+    (J.retail_country_focus, SH.COUNTRIES_AGAINST_THE_REST_SQL),
+    (J.catalog_people, P.PEOPLE_PROFILES_SQL),
+    (J.player_careers, P.CAREER_FIGURES_SQL),
+    (J.clean_bookings_table, B.CLEAN_BOOKINGS_SQL),
+    (J.ride_fare_outliers, B.FARES_OUTSIDE_FENCES_SQL),
 ]
 
 
