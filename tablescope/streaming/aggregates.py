@@ -54,17 +54,16 @@ def read_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, oldest first.
 
-    ``pattern`` (a file-name glob) restricts the stream to matching files,
-    for a folder that holds several tables.
+    ``pattern`` (a glob) restricts the stream to the matching entries of a
+    folder that holds several tables: single files, or folders of part files.
     """
-    sample = f"{folder.rstrip('/')}/{pattern}" if pattern else folder
-    schema = spark.read.parquet(sample).schema
+    # A stream takes a plain path for a folder; in braces it is a glob, which may name a file as well.
+    source = f"{folder.rstrip('/')}/{{{pattern}}}" if pattern else folder
+    schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _overwrite(output_path: str) -> Callable[[DataFrame, int], None]:

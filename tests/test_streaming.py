@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from tablescope.jobs import streams
 from tablescope.streaming import aggregates as agg
 
 
@@ -45,3 +47,24 @@ def test_late_lines_still_count(spark, data_root):
     want = agg.retail_month_country_revenue(lines)
     a, b = _rows(got), _rows(want)
     assert len(a) == len(b) and all(oracle.close(x, y, 1e-9) for x, y in zip(a, b))
+
+
+ARRIVING = [
+    ("invoice_lines", streams.stream_retail_monthly_revenue, agg.retail_month_country_revenue,
+     ["add_months(timestamp'2024-01-31 10:00:00', cast(id % 3 as int)) AS invoice_ts", "'Spain' AS country",
+      "id AS quantity", "0.5D AS price"]),
+]
+
+
+@pytest.mark.parametrize("table, job, aggregate, columns", ARRIVING, ids=[a[0] for a in ARRIVING])
+def test_table_in_one_file_or_in_a_folder_of_parts(spark, table, job, aggregate, columns):
+    work = tempfile.mkdtemp(prefix="stream-parts-")
+    rows = spark.range(40).selectExpr(*columns)
+    rows.repartition(4).write.parquet(f"{work}/parts/{table}.parquet")
+    rows.coalesce(1).write.parquet(f"{work}/written")
+    part = next(name for name in os.listdir(f"{work}/written") if name.endswith(".parquet"))
+    os.mkdir(f"{work}/single")
+    os.link(f"{work}/written/{part}", f"{work}/single/{table}.parquet")
+    for kind in ("parts", "single"):
+        spark.range(5).write.parquet(f"{work}/{kind}/other.parquet")  # another table beside it stays out
+        assert _rows(job(spark, f"{work}/{kind}")) == _rows(aggregate(rows))
