@@ -53,6 +53,9 @@ ARRIVING = [
     ("invoice_lines", streams.stream_retail_monthly_revenue, agg.retail_month_country_revenue,
      ["add_months(timestamp'2024-01-31 10:00:00', cast(id % 3 as int)) AS invoice_ts", "'Spain' AS country",
       "id AS quantity", "0.5D AS price"]),
+    ("rides", streams.stream_ride_hourly_counts, agg.ride_hourly_counts,
+     ["date'2024-05-01' AS booking_date", "concat('1', id % 3, ':30:00') AS booking_time",
+      "if(id % 2 = 0, 'Completed', 'Incomplete') AS booking_status", "cast(id as double) AS booking_value"]),
 ]
 
 
