@@ -56,6 +56,8 @@ ARRIVING = [
     ("rides", streams.stream_ride_hourly_counts, agg.ride_hourly_counts,
      ["date'2024-05-01' AS booking_date", "concat('1', id % 3, ':30:00') AS booking_time",
       "if(id % 2 = 0, 'Completed', 'Incomplete') AS booking_status", "cast(id as double) AS booking_value"]),
+    ("transactions", streams.stream_txn_kpis, agg.txn_day_kpis,
+     ["cast(id % 3 as int) AS day", "cast(id % 2 as int) AS is_anomaly", "cast(id as double) AS amount"]),
 ]
 
 
