@@ -33,6 +33,8 @@ _KEYED_PARTS = 64
 _LEVELS = 4
 #: What probing a long list costs against merging it; the higher, the fewer lists count as long.
 _PROBE_WEIGHT = 0.5
+#: Counters that tell rare shingles from common ones; so many numbers are sent to every task.
+_RARITY_SLOTS = 1 << 18
 
 
 def _set_key(items: np.ndarray) -> int:
@@ -197,7 +199,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
     shared_root(documents.sparkSession)
 
     def describe(batches):
-        for batch in batches:
+        for batch in _pieces(batches):
             sets = [shingles(word_hashes(text), width) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets],
                                 "node": [_set_key(s) for s in sets]})
@@ -205,9 +207,9 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
     def cut(batches):
         """Part keys of every set; a copy within the batch adds nothing, and a shared part one row."""
         for batch in batches:
-            sets = {_set_key(s): s for s in (shingles(word_hashes(text), width) for text in batch["text"]) if len(s)}
-            keys = [_part_keys(s, percent, every_part) for s in sets.values()]
-            yield pd.DataFrame({"node": list(sets), "parts": _gathered(list(sets), keys)})
+            keys = {_set_key(s): _part_keys(s, percent, every_part)
+                    for s in (shingles(word_hashes(text), width) for text in batch["text"]) if len(s)}
+            yield pd.DataFrame({"node": list(keys), "parts": _gathered(list(keys), list(keys.values()))})
 
     described = (documents.select(F.col("doc_id").cast("string"), "text", F.xxhash64("text").alias("text_key"))
                  .mapInPandas(describe, "doc_id string, text_key long, n_shingles long, node long")
@@ -217,10 +219,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
                     F.min(F.struct("doc_id", "text_key")).alias("sample")))
     # The parts are many; made in a pass of their own, they are shuffled once and stored nowhere.
     parts = documents.select("text").mapInPandas(cut, "node long, parts array<long>")
-    # Consecutive classes of a shared part make a chain: no more links than rows, whatever the group's size.
-    chain = F.lag("node").over(W.partitionBy("part").orderBy("node"))
-    near = connected_components(parts.select("node", F.explode("parts").alias("part"))
-                                .select(F.col("node").alias("a"), chain.alias("b")).where("b is not null"))
+    near = connected_components(_chains(parts))
     wanted = near.join(classes, "node").checkpoint()
     links = _search(documents, wanted, width, percent, block_items)
     linked = connected_components(links).join(wanted.select("node", "lowest"), "node")
@@ -232,29 +231,85 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _pieces(batches, rows: int = 1024):
+    """Arrow batches in pieces of at most ``rows`` rows, so that a task holds the shingles of a few texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch[start:start + rows]
+
+
+def _split_large(sets: DataFrame, percent: int) -> DataFrame:
+    """Divide neighbourhoods (node, root, items) again, by the rarest shingles of their sets.
+
+    Common phrases join many unrelated texts into one neighbourhood. With all
+    shingles in one order, rare ones first, two similar sets share one among
+    the first ``n - need + 1`` of each, where n is the set's size and need the
+    part of it that must be shared. Any order is exact; counts in
+    ``_RARITY_SLOTS`` slots put common phrases last. Returns ``node`` and the
+    new ``root``; a set that is not returned is similar to no other.
+    """
+    def slots(batches):
+        for batch in _pieces(batches):
+            counts = np.bincount(np.frombuffer(b"".join(batch["items"]), dtype=np.uint64) % np.uint64(_RARITY_SLOTS))
+            yield pd.DataFrame({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    counted = sets.mapInPandas(slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rarity = np.zeros(_RARITY_SLOTS, dtype=np.int64)
+    rarity[counted["slot"]] = counted["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(rarity)
+
+    def rarest(batches):
+        for batch in batches:
+            keys = []
+            for root, items in zip(batch["root"], batch["items"]):
+                items = np.frombuffer(items, dtype=np.uint64)
+                first = len(items) - -(-percent * len(items) // 100) + 1
+                order = np.lexsort((items, shared.value[items % np.uint64(_RARITY_SLOTS)]))[:first]
+                keys.append(mix(items[order] ^ mix(np.array([root]))).astype(np.int64))
+            yield pd.DataFrame({"node": batch["node"], "parts": _gathered(batch["node"].tolist(), keys)})
+
+    return connected_components(_chains(sets.mapInPandas(rarest, "node long, parts array<long>")))
+
+
+def _chains(parts: DataFrame) -> DataFrame:
+    """Links between consecutive sets of every shared part: no more links than rows, whatever the group's size."""
+    chain = F.lag("node").over(W.partitionBy("part").orderBy("node"))
+    return (parts.select("node", F.explode("parts").alias("part"))
+            .select(F.col("node").alias("a"), chain.alias("b")).where("b is not null"))
+
+
 def _search(documents: DataFrame, wanted: DataFrame, width: int, percent: int, block_items: int) -> DataFrame:
     """Links between the sets of ``wanted`` (node, root, size, a sample document), read again from their texts.
 
-    A neighbourhood is cut into blocks of about ``block_items`` shingles; every
-    pair of its blocks is searched by itself, so a large one spreads over many
-    tasks of bounded memory.
+    A neighbourhood of more than ``block_items`` shingles is divided by its
+    rare shingles first. What is still larger is cut into blocks of about that
+    size; every pair of its blocks is searched by itself, so it spreads over
+    many tasks of bounded memory.
     """
-    total = wanted.groupBy("root").agg(F.ceil(F.sum("size") / block_items).alias("blocks"))
     small = broadcast_if_small(wanted, 80).select(F.col("sample.doc_id").alias("_sample"), "sample.text_key", "node", "root")
     # Ids can be missing or repeated, so a text is found by its id and its hash.
     same_text = F.col("doc_id").eqNullSafe(F.col("_sample")) & (F.xxhash64("text") == F.col("text_key"))
 
-    def sets(batches):
-        for batch in batches:
+    def read(batches):
+        for batch in _pieces(batches):
             found = [shingles(word_hashes(text), width) for text in batch["text"]]
             same = [_set_key(s) == node for s, node in zip(found, batch["node"])]
             yield batch[["node", "root"]].assign(items=[s.tobytes() for s in found])[same].drop_duplicates("node")
 
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = (documents.select(F.col("doc_id").cast("long"), "text")
-              .join(small, same_text).select("text", "node", "root")
-              .mapInPandas(sets, "node long, root long, items binary")
-              .join(total, "root").withColumn("block", block)
+    sets = (documents.select(F.col("doc_id").cast("long"), "text")
+            .join(small, same_text).select("text", "node", "root")
+            .mapInPandas(read, "node long, root long, items binary").checkpoint())
+    size = F.sum("size")
+    large = wanted.groupBy("root").agg(size.alias("size")).where(F.col("size") > block_items).select("root").checkpoint()
+    if not large.isEmpty():
+        large = broadcast_if_small(large, 16)
+        divided = _split_large(sets.join(large, "root"), percent).checkpoint()
+        wanted = (wanted.join(large, "root", "left_anti").select("node", "root", "size")
+                  .union(divided.join(wanted.select("node", "size"), "node").select("node", "root", "size")))
+    total = wanted.groupBy("root").agg(F.ceil(size / block_items).alias("blocks"))
+    placing = wanted.select("node", "root").join(total, "root")
+    placed = (sets.select("node", "items").join(placing, "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       (F.col("block") > F.col("other")).cast("int").alias("side"), "node", "items"))

@@ -83,6 +83,31 @@ def test_long_sets_at_the_threshold_share_a_part(percent):
                 assert max(map(len, keys)) <= 128
 
 
+def test_texts_that_share_only_common_phrases_are_not_compared_in_blocks(spark, monkeypatch):
+    phrase = " ".join(f"common{i}" for i in range(12))
+    rows = [(i, f"{phrase} " + " ".join(f"w{i}x{k}" for k in range(9))) for i in range(400)]  # made-up texts
+    rows += [(1000 + i, text + " end") for i, (_, text) in enumerate(rows[:3])]
+    compared = []
+
+    def links(sets, indexed, percent, search=jaccard_join.overlapping_links):
+        compared.append(len(sets))
+        return search(sets, indexed, percent)
+
+    # Searched here instead of in a task, to see what is compared.
+    def search_here(self, function, schema, run=type(spark.range(0)).mapInPandas):
+        if "a long, b long" != schema:
+            return run(self, function, schema)
+        found = [tuple(map(int, r)) for part in function(iter([self.toPandas()])) for r in part.to_numpy()]
+        return spark.createDataFrame(found, schema)
+
+    monkeypatch.setattr(jaccard_join, "overlapping_links", links)
+    monkeypatch.setattr(type(spark.range(0)), "mapInPandas", search_here)
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80, block_items=500)
+    groups = {r.doc_id: r.component_id for r in got.collect()}
+    assert [groups[1000 + i] for i in range(3)] == [0, 1, 2] and len(set(groups.values())) == 400
+    assert sum(compared) < 50
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 180)] + [(500, 499), (499, 500), (7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
