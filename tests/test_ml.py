@@ -186,6 +186,13 @@ def test_scenarios_default_to_zero_and_decode_labels(spark, classifiers):
     assert out["a"] == out["b"] and set(out.values()) <= {0, 1}
 
 
+def test_the_forest_trained_alone_is_the_forest_of_the_comparison(spark, small, classifiers):
+    alone = M.train_classifiers(spark, small, only=["random_forest"])
+    assert list(alone.models) == ["random_forest"]
+    trees = [trained.models["random_forest"].stages[-1].toDebugString.split("\n", 1)[1] for trained in (alone, classifiers)]
+    assert trees[0] == trees[1]
+
+
 def test_kmeans_assigns_every_row_to_its_nearest_centre(spark, small):
     txn = spark.read.parquet(f"{small}/transactions.parquet")
     assigned, centroids = ml.kmeans_segments(txn, "txn_id")
