@@ -219,7 +219,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
                     F.min(F.struct("doc_id", "text_key")).alias("sample")))
     # The parts are many; made in a pass of their own, they are shuffled once and stored nowhere.
     parts = documents.select("text").mapInPandas(cut, "node long, parts array<long>")
-    near = connected_components(_chains(parts))
+    near = connected_components(_part_links(parts))
     wanted = near.join(classes, "node").checkpoint()
     links = _search(documents, wanted, width, percent, block_items)
     linked = connected_components(links).join(wanted.select("node", "lowest"), "node")
@@ -268,14 +268,18 @@ def _split_large(sets: DataFrame, percent: int) -> DataFrame:
                 keys.append(mix(items[order] ^ mix(np.array([root]))).astype(np.int64))
             yield pd.DataFrame({"node": batch["node"], "parts": _gathered(batch["node"].tolist(), keys)})
 
-    return connected_components(_chains(sets.mapInPandas(rarest, "node long, parts array<long>")))
+    return connected_components(_part_links(sets.mapInPandas(rarest, "node long, parts array<long>")))
 
 
-def _chains(parts: DataFrame) -> DataFrame:
-    """Links between consecutive sets of every shared part: no more links than rows, whatever the group's size."""
-    chain = F.lag("node").over(W.partitionBy("part").orderBy("node"))
+def _part_links(parts: DataFrame) -> DataFrame:
+    """Links from the lowest set of every shared part to its others.
+
+    There are no more links than rows, whatever the group's size, and no long
+    chains, so the components are found in few rounds.
+    """
+    lowest = F.first("node").over(W.partitionBy("part").orderBy("node").rowsBetween(W.unboundedPreceding, W.currentRow))
     return (parts.select("node", F.explode("parts").alias("part"))
-            .select(F.col("node").alias("a"), chain.alias("b")).where("b is not null"))
+            .select(F.col("node").alias("a"), lowest.alias("b")).where("a != b"))
 
 
 def _search(documents: DataFrame, wanted: DataFrame, width: int, percent: int, block_items: int) -> DataFrame:

@@ -114,6 +114,21 @@ def test_components_of_long_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 180)}, 499: 499, 500: 499}
 
 
+def test_small_graph_takes_few_tasks(spark):
+    links = spark.range(300).selectExpr("id AS a", "id - id % 30 AS b").repartition(64, "a")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = connected_components(links)
+        assert found.rdd.getNumPartitions() <= 16
+        assert {r.node: r.root for r in found.collect()} == {i: i - i % 30 for i in range(300)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_exact_top_k(spark, data_root):
     pick = random.Random(2)
     rows = [(r.vec_id, r.embedding) for r in read_table(spark, f"{data_root}/sf0.001", "embeddings").collect()]
