@@ -1,10 +1,10 @@
 """Chat formatting by prefix-target expansion: every assistant turn is an example.
 
 An example holds all preceding turns as context and one reply, the only part
-that is trained on. Turns are written once, as segments of their conversation;
-an example is the stretch from the conversation's start to the end of its
-reply, so storage stays linear in the turns. ``example_texts`` writes the
-stretches out for trainers that read whole strings.
+that is trained on. Turns are formatted once, as segments of their
+conversation; an example is the stretch from the conversation's start to the
+end of its reply. ``example_texts`` writes every example out for trainers, and
+``digest_examples`` reads the written examples back.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 TURN, ROLE_END, TURN_END = "<|turn|>", "\n", "<|end|>\n"
 #: What chat templates use as control strings after an opening bracket: "<|", "<s>", "</s>", "[INST]", "[/INST]".
 CONTROL = r"(\||/?s>|/?INST\])"
+#: Examples are handed on in batches of about so many characters.
+_BATCH_CHARS = 1 << 24
 
 
 def escape(text: Column) -> Column:
@@ -64,18 +66,47 @@ def prefix_target_examples(turns: DataFrame) -> DataFrame:
                            begin.alias("loss_start"), (begin + F.col("_body")).alias("loss_end"))
 
 
+def _ordered(segments: DataFrame) -> DataFrame:
+    """Every conversation's segments in one task and in order; ids as text, so that a missing one stays null."""
+    return (segments.withColumn("conv_id", F.col("conv_id").cast("string"))
+            .repartition("conv_id").sortWithinPartitions("conv_id", "segment"))
+
+
+def _written_examples(batches):
+    """Write out the examples of ordered segments one at a time: (conv_id, example, text, loss_start, loss_end)."""
+    current, context = None, []
+    for batch in batches:
+        for conv, text, example, a, b in batch[["conv_id", "text", "example", "loss_start",
+                                                "loss_end"]].itertuples(index=False):
+            if current != (conv,):
+                current, context = (conv,), []
+            context.append(text)
+            if pd.notna(example):
+                context = ["".join(context)]
+                loss = (int(a), int(b)) if pd.notna(a) else (None, None)
+                yield conv, int(example), context[0], *loss
+
+
 def example_texts(segments: DataFrame) -> DataFrame:
     """Write every example out as one string: ``conv_id``, ``example``, ``text``, ``loss_start``, ``loss_end``.
 
     Context is repeated for every reply, so a conversation's output grows with the square of its turns.
     """
-    ends = segments.where("example is not null").select("conv_id", "example", F.col("segment").alias("_last"),
-                                                        "loss_start", "loss_end")
-    parts = segments.select(F.col("conv_id").alias("_conv"), "segment", "text")
-    return (ends.join(parts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("segment") <= F.col("_last")))
-            .groupBy("conv_id", "example", "loss_start", "loss_end")
-            .agg(F.array_sort(F.collect_list(F.struct("segment", "text"))).alias("parts"))
-            .select("conv_id", "example", F.array_join("parts.text", "").alias("text"), "loss_start", "loss_end"))
+
+    def write(batches):
+        rows, size = [], 0
+        for example in _written_examples(batches):
+            rows.append(example)
+            size += len(example[2])
+            if size > _BATCH_CHARS:
+                yield pd.DataFrame(rows, columns=columns).astype({"loss_start": "Int64", "loss_end": "Int64"})
+                rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns).astype({"loss_start": "Int64", "loss_end": "Int64"})
+
+    columns = ["conv_id", "example", "text", "loss_start", "loss_end"]
+    return (_ordered(segments)
+            .mapInPandas(write, "conv_id string, example long, text string, loss_start long, loss_end long")
+            .withColumn("conv_id", F.col("conv_id").cast("long")))
 
 
 def parse_segment(segment: str) -> tuple[str, str]:
@@ -85,44 +116,44 @@ def parse_segment(segment: str) -> tuple[str, str]:
 
 
 def digest_examples(segments: DataFrame) -> DataFrame:
-    """Read formatted conversations back and digest their turns and all text under the loss mask.
+    """Write every example out with its context, read it back and digest what the conversations say.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (role, line break, text,
-    line break per turn), ``loss_chars``, ``loss_sha256`` and
-    ``formatted_chars`` (the length of all examples). Segments are streamed in
-    order; only running digests are kept, however long a conversation is.
+    line break per turn, read from the example that ends the conversation),
+    ``loss_chars``, ``loss_sha256`` (the text under each example's loss span)
+    and ``formatted_chars`` (the length of all examples). A task holds one
+    example at a time.
     """
 
+    def close(conv, last: str, trained: list, formatted: int):
+        turns, said = 0, hashlib.sha256()
+        for turn in last.split(TURN)[1:]:
+            role, body = parse_segment(TURN + turn)
+            turns += 1
+            said.update(f"{role}\n{body}\n".encode())
+        return conv, turns, said.hexdigest(), trained[0], trained[1].hexdigest(), formatted
+
     def read(batches):
-        current, done, state = None, [], None
-
-        def close():
-            return (current[0], state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4])
-
-        for batch in batches:
-            for conv, text, start, example, a, b in batch[["conv_id", "text", "start", "example", "loss_start",
-                                                           "loss_end"]].itertuples(index=False):
-                if current != (conv,):
-                    if current:
-                        done.append(close())
-                    current, state = (conv,), [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, body = parse_segment(text)
-                state[0] += 1
-                state[1].update(f"{role}\n{body}\n".encode())
-                if example == example and example is not None:
-                    state[4] += start + len(text)
-                if a == a and a is not None:
-                    trained = unescape(text[int(a) - start:int(b) - start])
-                    state[2] += len(trained)
-                    state[3].update(trained.encode())
-            yield pd.DataFrame(done, columns=columns)
-            done.clear()
+        done, current, last, trained, formatted = [], None, "", [0, hashlib.sha256()], 0
+        for conv, _, text, a, b in _written_examples(batches):
+            if current != (conv,):
+                if current:
+                    done.append(close(*current, last, trained, formatted))
+                current, trained, formatted = (conv,), [0, hashlib.sha256()], 0
+                if len(done) >= 1000:
+                    yield pd.DataFrame(done, columns=columns)
+                    done = []
+            last, formatted = text, formatted + len(text)
+            if a is not None:
+                reply = unescape(text[a:b])
+                trained[0] += len(reply)
+                trained[1].update(reply.encode())
         if current:
-            yield pd.DataFrame([close()], columns=columns)
+            done.append(close(*current, last, trained, formatted))
+        yield pd.DataFrame(done, columns=columns)
 
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    return (segments.withColumn("conv_id", F.col("conv_id").cast("string"))
-            .repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return (_ordered(segments)
             .mapInPandas(read, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, "
                                "loss_sha256 string, formatted_chars long")
             .withColumn("conv_id", F.col("conv_id").cast("long")))

@@ -8,6 +8,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablescope.llm import chat_format, jaccard_join, top_k
@@ -183,6 +184,29 @@ def test_chat_examples_round_trip(spark):
     assert not texts
 
 
+def test_digests_come_from_examples_with_their_context(spark, monkeypatch):
+    """Every example is written out whole and read back: a fault in the written text shows in the digests."""
+    segments = pd.DataFrame({"conv_id": "1", "text": ["<|turn|>user\nq<|end|>\n", "<|turn|>assistant\na<|end|>\n"] * 2,
+                             "example": [None, 0, None, 1], "loss_start": [None, 40, None, 89], "loss_end": [None, 41, None, 90]})
+    examples = list(chat_format._written_examples(iter([segments[:3], segments[3:]])))
+    assert [e[2] for e in examples] == ["".join(segments["text"][:2]), "".join(segments["text"])]
+
+    class Here:
+        """Runs a function over the rows in this process."""
+        def mapInPandas(self, function, schema):
+            self.rows = pd.concat(function(iter([segments])))
+            return self
+
+        def withColumn(self, *_):
+            return self.rows
+
+    monkeypatch.setattr(chat_format, "_ordered", lambda _: Here())
+    monkeypatch.setattr(chat_format, "_written_examples", lambda _: [(*e[:2], e[2].replace("q", "changed"), *e[3:]) for e in examples])
+    said = "user\nchanged\nassistant\na\n" * 2
+    got = chat_format.digest_examples(None)
+    assert got["turns_sha256"].tolist() == [hashlib.sha256(said.encode()).hexdigest()]
+
+
 def test_every_part_keyed_and_ids_missing(spark):
     """Made-up texts: 400 without an id, half of them copies in pairs that differ in one word of 300."""
     pick, rows = random.Random(8), []
