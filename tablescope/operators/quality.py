@@ -1,10 +1,12 @@
 """Table health: missing cells, duplicate rows, non-finite values, quality score.
 
-Most figures come from one shared aggregate, ``table_health``. It groups the
-rows by every column once (identical rows collapse map-side before the
-shuffle, so a row repeated a billion times costs one partial-aggregate entry
-per task), and then sums over the groups: identical rows share their missing
-cells, so ``count * missing_cells_of_row`` totals the table exactly.
+Most figures come from one shared aggregate, ``table_health``. It groups
+identical rows once (they collapse map-side before the shuffle, so a row
+repeated a billion times costs one partial-aggregate entry per task), and then
+sums over the groups: identical rows share their missing cells, so
+``count * missing_cells_of_row`` totals the table exactly. A group is known by
+128 hash bits of its values and by which cells are missing, so a task's memory
+does not depend on how wide the rows are.
 """
 
 from __future__ import annotations
@@ -18,12 +20,36 @@ from tablescope.functions.columns import (
 )
 
 _COUNT = "__rows"
+#: Flags kept in one long column.
+_FLAGS = 62
 
 
 def _fields(df: DataFrame):
     return list(df.schema.fields)
 
 
+def _row_key(fields) -> list[Column]:
+    """Columns that are equal for identical rows only: two hashes of the plain values, and nested values as they are.
+
+    A hash skips nulls, so it also takes in which values are null.
+    """
+    plain = [col(f.name) for f in fields if isinstance(f.dataType, T.AtomicType)]
+    nested = [col(f.name) for f in fields if not isinstance(f.dataType, T.AtomicType)]
+    hashes = [F.xxhash64(F.lit(seed), *[c.isNull() for c in plain], *plain) for seed in (1, 2)]
+    return [c.alias(f"__key{i}") for i, c in enumerate(hashes + nested)]
+
+
+def _packed(flags: list[Column]) -> list[Column]:
+    """Flags as the bits of long columns ``__flags0``, ``__flags1`` and so on, ``_FLAGS`` in each."""
+    bits = [F.when(flag, F.lit(1 << i % _FLAGS)).otherwise(F.lit(0)).cast("bigint") for i, flag in enumerate(flags)]
+    return [sum(bits[i + 1:i + _FLAGS], bits[i]).alias(f"__flags{i // _FLAGS}") for i in range(0, len(bits), _FLAGS)]
+
+
+def _flag(i: int) -> Column:
+    """Flag ``i`` of those that ``_packed`` put together."""
+    return F.col(f"__flags{i // _FLAGS}").bitwiseAND(F.lit(1 << i % _FLAGS).cast("bigint")) != 0
+
+
 def table_health(df: DataFrame) -> DataFrame:
     """One row: rows, duplicates, per-column missing counts and issue flags.
 
@@ -33,13 +59,13 @@ def table_health(df: DataFrame) -> DataFrame:
     booleans per column: a numeric column holding NULL, NaN or infinity).
     """
     fields = _fields(df)
-    grouped = df.groupBy(*[col(f.name) for f in fields]).agg(F.count(F.lit(1)).alias(_COUNT))
+    flags = [missing(f.name, f.dataType) for f in fields] + [
+        non_finite(f.name, f.dataType) if role_of(f.dataType) == NUMERIC_ROLE else F.lit(False) for f in fields]
+    keys = df.select(*_row_key(fields), *_packed(flags))
+    grouped = keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias(_COUNT))
     n = F.col(_COUNT)
-    missing_exprs = [F.sum(F.when(missing(f.name, f.dataType), n).otherwise(F.lit(0))) for f in fields]
-    issue_exprs = [
-        F.bool_or(non_finite(f.name, f.dataType)) if role_of(f.dataType) == NUMERIC_ROLE else F.lit(False)
-        for f in fields
-    ]
+    missing_exprs = [F.sum(F.when(_flag(i), n).otherwise(F.lit(0))) for i in range(len(fields))]
+    issue_exprs = [F.bool_or(_flag(len(fields) + i)) for i in range(len(fields))]
     return grouped.agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
