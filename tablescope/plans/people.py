@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Pairs of people that one task counts, about.
+TASK_PAIRS = 1_000_000
+
 
 def _names(column: str) -> Column:
     """Distinct names of a comma-separated list, without outer spaces and empty entries."""
@@ -13,9 +18,18 @@ def _names(column: str) -> Column:
 
 
 def catalog_people(titles: DataFrame) -> DataFrame:
-    """Titles, active years and most frequent partner of everyone who directs or acts."""
-    credits = (titles.distinct().select("release_year", _names("director").alias("directors"), _names("cast").alias("actors"))
-               .withColumn("people", F.array_union("directors", "actors")))
+    """Titles, active years and most frequent partner of everyone who directs or acts.
+
+    A title has as many pairs as the square of its people, so titles are dealt
+    to tasks by the number of their pairs, not by their size.
+    """
+    credited = lambda rows: (rows.select("release_year", _names("director").alias("directors"), _names("cast").alias("actors"))
+                             .withColumn("people", F.array_union("directors", "actors")))
+    size = F.size("people").cast("long")
+    pairs = credited(titles).agg(F.sum(size * size)).first()[0] or 0
+    credits = credited(titles.distinct())
+    if pairs > TASK_PAIRS:
+        credits = credits.repartition(math.ceil(pairs / TASK_PAIRS))
     named = credits.withColumn("person", F.explode("people"))
     count_in = lambda side: F.sum(F.array_contains(side, F.col("person")).cast("long"))
     profiles = named.groupBy("person").agg(

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tablescope.plans import bookings, people, shoppers, splits
 
 
@@ -43,3 +45,12 @@ def test_people_share_titles(spark):
                                    "show_id string, director string, cast string, release_year int")
     got = sorted(tuple(r) for r in people.catalog_people(titles).collect())
     assert got[0] == ("Ann", 2, 1, 2, 2000, 2004, "Bo", 1) and got[3] == ("Di", 1, 1, 0, 1999, 1999, None, 0)
+
+
+def test_titles_with_many_people_are_dealt_out_by_their_pairs(spark):
+    names = F.concat_ws(",", F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: F.concat(F.lit("P"), i)))
+    titles = spark.range(250).select(F.col("id").cast("string").alias("show_id"), F.lit(None).cast("string").alias("director"),
+                                     names.alias("cast"), F.lit(2000).alias("release_year"))
+    got = people.catalog_people(titles)
+    assert "RoundRobinPartitioning(3)" in got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[1:] for r in got.where("person != 'P1'").collect()} == {(250, 0, 250, 2000, 2000, "P1", 250)}
