@@ -115,6 +115,12 @@ def test_split_is_stratified_disjoint_complete_and_repeatable(spark, small):
         assert abs(counts.get(("test", label), 0) - share * rows) <= 1
 
 
+def test_large_tables_train_in_more_tasks_not_larger_ones(spark):
+    rows = spark.range(0, 2_000_000, 1, 4)
+    sizes = ml.spread_rows(rows, 2_000_000, 4).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1.01 * ml.TASK_ROWS and sizes.agg(F.sum("count")).first()[0] == 2_000_000
+
+
 def test_training_frame_fills_before_dropping(spark):
     rows = [(f"r{i}", float(i) if i % 4 else None, "x" if i % 2 else "y", float(i) if i % 5 else None)
             for i in range(20)]
