@@ -16,6 +16,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -90,6 +91,19 @@ def _part_keys(items: np.ndarray, percent: int, every_part: bool = False) -> np.
     return np.concatenate(keys).astype(np.int64) if keys else np.zeros(0, dtype=np.int64)
 
 
+def _keyed_parts(batches, width: int, percent: int, every_part: bool):
+    """Part keys of every set of shingles; a copy within a piece adds nothing, and a shared part one row.
+
+    Texts and keys become Python objects for one piece at a time, so memory does not go by the batch.
+    """
+    for batch in _pieces(batches):
+        sets = (shingles(word_hashes(text), width) for text in batch["text"].to_pylist())
+        keys = {_set_key(s): _part_keys(s, percent, every_part) for s in sets if len(s)}
+        parts = _gathered(list(keys), list(keys.values()))
+        yield pa.RecordBatch.from_arrays([pa.array(list(keys), pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
+                                         names=["node", "parts"])
+
+
 def _gathered(nodes: list[int], parts: list[np.ndarray]) -> list[np.ndarray]:
     """Let one set of a batch stand for each part that several of them share.
 
@@ -204,13 +218,6 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets],
                                 "node": [_set_key(s) for s in sets]})
 
-    def cut(batches):
-        """Part keys of every set; a copy within the batch adds nothing, and a shared part one row."""
-        for batch in batches:
-            keys = {_set_key(s): _part_keys(s, percent, every_part)
-                    for s in (shingles(word_hashes(text), width) for text in batch["text"]) if len(s)}
-            yield pd.DataFrame({"node": list(keys), "parts": _gathered(list(keys), list(keys.values()))})
-
     described = (documents.select(F.col("doc_id").cast("string"), "text", F.xxhash64("text").alias("text_key"))
                  .mapInPandas(describe, "doc_id string, text_key long, n_shingles long, node long")
                  .withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint())
@@ -218,7 +225,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
                .agg(F.min("doc_id").alias("lowest"), F.first("n_shingles").alias("size"),
                     F.min(F.struct("doc_id", "text_key")).alias("sample")))
     # The parts are many; made in a pass of their own, they are shuffled once and stored nowhere.
-    parts = documents.select("text").mapInPandas(cut, "node long, parts array<long>")
+    parts = documents.select("text").mapInArrow(
+        lambda batches: _keyed_parts(batches, width, percent, every_part), "node long, parts array<long>")
     near = connected_components(_part_links(parts))
     wanted = near.join(classes, "node").checkpoint()
     links = _search(documents, wanted, width, percent, block_items)

@@ -8,6 +8,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pandas as pd
 import pytest
 
@@ -225,3 +226,10 @@ def test_a_part_shared_by_a_batch_has_one_row():
     assert sum((k == 5).sum() for k in keys) == 1
     assert len(set.intersection(*[set(k.tolist()) for k in keys[:50]])) == 1
     assert keys[50].tolist() == [99]
+
+
+def test_parts_of_a_large_batch_are_made_in_pieces():
+    # The texts are made up for the test.
+    texts = pa.RecordBatch.from_pydict({"text": [f"one two three four number{i}" for i in range(3000)] + [None, " "]})
+    pieces = list(jaccard_join._keyed_parts([texts], 3, 80, False))
+    assert max(map(len, pieces)) <= 1024 and sum(map(len, pieces)) == 3000
