@@ -121,6 +121,13 @@ def test_large_tables_train_in_more_tasks_not_larger_ones(spark):
     assert sizes.agg(F.max("count")).first()[0] <= 1.01 * ml.TASK_ROWS and sizes.agg(F.sum("count")).first()[0] == 2_000_000
 
 
+def test_rows_of_uneven_files_are_dealt_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(ml, "TASK_ROWS", 1000)
+    rows = spark.range(0, 10_000, 1, 1).union(spark.range(0, 0, 1, 31))
+    sizes = ml.spread_rows(rows, 10_000, 32).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1010 and sizes.agg(F.sum("count")).first()[0] == 10_000
+
+
 def test_training_frame_fills_before_dropping(spark):
     rows = [(f"r{i}", float(i) if i % 4 else None, "x" if i % 2 else "y", float(i) if i % 5 else None)
             for i in range(20)]
