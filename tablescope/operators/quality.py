@@ -62,7 +62,10 @@ def table_health(df: DataFrame) -> DataFrame:
     flags = [missing(f.name, f.dataType) for f in fields] + [
         non_finite(f.name, f.dataType) if role_of(f.dataType) == NUMERIC_ROLE else F.lit(False) for f in fields]
     keys = df.select(*_row_key(fields), *_packed(flags))
-    grouped = keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias(_COUNT))
+    # A large file holds very many short rows, so the keys are dealt to tasks by their own size, not the file's.
+    # Copies from one part of the file stay together and those of different parts spread.
+    dealt = keys.withColumn("__deal", F.hash("__key0", F.spark_partition_id())).hint("rebalance", "__deal")
+    grouped = dealt.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias(_COUNT))
     n = F.col(_COUNT)
     missing_exprs = [F.sum(F.when(_flag(i), n).otherwise(F.lit(0))) for i in range(len(fields))]
     issue_exprs = [F.bool_or(_flag(len(fields) + i)) for i in range(len(fields))]

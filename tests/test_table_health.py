@@ -22,3 +22,11 @@ def test_wide_rows_are_grouped_by_short_keys(spark):
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     keys = [line for line in plan.splitlines() if "Aggregate [__key0" in line]
     assert len(keys) == 1 and "c79" not in keys[0]
+
+
+def test_rows_are_dealt_out_before_they_are_grouped(spark):
+    copies = spark.range(0, 40_000, 1, 4).select((F.col("id") % 20_000).alias("x"), F.lit("same").alias("y"))
+    got = quality.table_health(copies)
+    assert got.first()[:3] == (40_000, 20_000, 20_000)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [__key0") < plan.index("RebalancePartitions")
