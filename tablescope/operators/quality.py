@@ -1,8 +1,8 @@
 """Table health: missing cells, duplicate rows, non-finite values, quality score.
 
 Most figures come from one shared aggregate, ``table_health``. It groups
-identical rows once (they collapse map-side before the shuffle, so a row
-repeated a billion times costs one partial-aggregate entry per task), and then
+identical rows once (they collapse in every task before they are brought together,
+so a row repeated a billion times costs one partial-aggregate entry per task), and then
 sums over the groups: identical rows share their missing cells, so
 ``count * missing_cells_of_row`` totals the table exactly. A group is known by
 128 hash bits of its values and by which cells are missing, so a task's memory
